@@ -22,11 +22,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.functions.dates import calendar_date
 from aerolake.schema import MEASUREMENT_FIELDS, WIRE_SCHEMA
 
 _BLANK = r"^[ \t\r\n]*$"
+# The wire fields plus the parser's flag column for records it could not fully read.
+_PARSE_SCHEMA = T.StructType([*WIRE_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -52,22 +55,32 @@ def parse_lines(
     # so each line is parsed exactly once: later filters on its fields cannot
     # be pushed below the parse and re-evaluate it per field.
     parsed = lines.where(~is_blank(line_col)).select(
-        *keep, F.inline(F.array(F.from_json(F.col(line_col), WIRE_SCHEMA)))
+        *keep,
+        F.col(line_col).alias("_line"),
+        F.inline(F.array(F.from_json(F.col(line_col), _PARSE_SCHEMA))),
     )
+    # The permissive parser keeps the fields read before a syntax error.  A
+    # line that is not one JSON object must give an all-null row, so flagged
+    # records (mistyped fields or broken syntax, both rare) are checked once
+    # more for being a well-formed object.
+    whole = F.col("_corrupt_record").isNull() | F.json_object_keys("_line").isNotNull()
     d = F.col("date")
     cols = [
         F.when(
-            d.isNotNull(),
+            whole & d.isNotNull(),
             F.struct(
                 calendar_date(d["local"]).alias("local"),
                 calendar_date(d["utc"]).alias("utc"),
             ),
         ).alias("date")
         if name == "date"
-        else F.col(name)
+        else F.when(whole, F.col(name)).alias(name)
         for name in MEASUREMENT_FIELDS
     ]
-    extra = [d["local"].alias("local_text"), d["utc"].alias("utc_text")]
+    extra = [
+        F.when(whole, d["local"]).alias("local_text"),
+        F.when(whole, d["utc"]).alias("utc_text"),
+    ]
     return parsed.select(*cols, *keep, *(extra if wire_dates else []))
 
 
