@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
+from aerolake.operators import listing, quality
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.sources.measurements import parse_lines
@@ -84,3 +85,88 @@ def dedupe_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_measurement_audit(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_ops.duplicate_measurement_audit(lines(spark, root))
+
+
+# --- audits of lines, measurements and the listing -------------------------
+
+
+def countries(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, "countries")
+
+
+def pollutants(spark: SparkSession, root: str) -> DataFrame:
+    return load_table(spark, root, "pollutants")
+
+
+def value_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_quality_by_source(measurements(spark, root))
+
+
+def unit_mix_by_parameter(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unit_mix_by_parameter(measurements(spark, root))
+
+
+def parameter_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.parameter_code_variants(measurements(spark, root), pollutants(spark, root))
+
+
+def country_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    parsed = parse_lines(lines(spark, root), flag_valid=True)
+    return quality.country_code_audit(parsed, countries(spark, root))
+
+
+def coordinate_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.coordinate_quality_audit(measurements(spark, root))
+
+
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.city_name_variants(measurements(spark, root))
+
+
+def attribution_sources(spark: SparkSession, root: str) -> DataFrame:
+    parsed = parse_lines(lines(spark, root), keep=("object_key", "line_no"))
+    return quality.attribution_sources(parsed)
+
+
+def averaging_period_mix(spark: SparkSession, root: str) -> DataFrame:
+    return quality.averaging_period_mix(measurements(spark, root))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_bad_lines(lines(spark, root))
+
+
+def parse_error_rate_by_object(spark: SparkSession, root: str) -> DataFrame:
+    return quality.parse_error_rate_by_object(lines(spark, root), objects(spark, root))
+
+
+def unknown_fields_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unknown_fields_by_day(lines(spark, root))
+
+
+def late_rows_by_fetch_day(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_rows_by_fetch_day(lines(spark, root))
+
+
+def utc_local_window_shift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.utc_local_window_shift(lines(spark, root))
+
+
+def folder_window_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.folder_window_mismatch(lines(spark, root))
+
+
+def report_with_country_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.report_with_country_names(all_pm_report(spark, root), countries(spark, root))
+
+
+def approx_distinct_stations_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_distinct_stations_by_country(measurements(spark, root))
+
+
+def late_uploaded_objects(spark: SparkSession, root: str) -> DataFrame:
+    return listing.late_uploaded_objects(objects(spark, root))
+
+
+def source_day_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return listing.source_day_inventory(objects(spark, root))

@@ -43,13 +43,15 @@ def parse_lines(
     line_col: str = "line",
     keep: Sequence[str] = (),
     wire_dates: bool = False,
+    flag_valid: bool = False,
 ) -> DataFrame:
     """Parse a DataFrame of JSON lines into measurement rows.
 
     Returns the 13 measurement fields in schema order, followed by the
     ``keep`` columns of ``lines``.  With ``wire_dates`` the raw date strings
     are added as ``local_text`` and ``utc_text``, for jobs that need the time
-    of day or the UTC instant.
+    of day or the UTC instant.  With ``flag_valid`` a boolean ``is_object``
+    tells whether the line was one well-formed JSON object.
     """
     # The parsed record is produced by a generator over a one-element array,
     # so each line is parsed exactly once: later filters on its fields cannot
@@ -81,7 +83,8 @@ def parse_lines(
         F.when(whole, d["local"]).alias("local_text"),
         F.when(whole, d["utc"]).alias("utc_text"),
     ]
-    return parsed.select(*cols, *keep, *(extra if wire_dates else []))
+    flag = [whole.alias("is_object")] if flag_valid else []
+    return parsed.select(*cols, *keep, *(extra if wire_dates else []), *flag)
 
 
 def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -137,7 +140,7 @@ def to_calendar_dates(df: DataFrame) -> DataFrame:
 # measurement rows with their line identity and raw date strings.  Tests
 # compare the Spark reader with it; report and audit SQL build on it.
 MEASUREMENT_LINES_SQL = r"""
-SELECT object_key, line_no, line,
+SELECT object_key, line_no, line, is_object, json_type(j, '$.value') AS value_type,
   json_extract_string(j, '$.city') AS city,
   json_extract_string(j, '$.country') AS country,
   json_extract_string(j, '$.location') AS location,
@@ -170,9 +173,8 @@ SELECT object_key, line_no, line,
   CAST(try_strptime(nullif(regexp_extract(object_key, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2), ''),
                     '%Y-%m-%d') AS DATE) AS fetch_date
 FROM (
-  SELECT object_key, line_no, line,
-         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line ELSE '{}' END AS j
-  FROM aq_lines
+  SELECT object_key, line_no, line, is_object, CASE WHEN is_object THEN line ELSE '{}' END AS j
+  FROM (SELECT *, coalesce(json_type(CASE WHEN json_valid(line) THEN line ELSE 'null' END) = 'OBJECT', false) AS is_object FROM aq_lines)
   WHERE NOT regexp_matches(line, '^[ \t\r\n]*$')
 )
 """
