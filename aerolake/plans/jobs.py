@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import listing, quality
+from aerolake.operators import daily, listing, quality
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.sources.measurements import parse_lines
@@ -170,3 +170,74 @@ def late_uploaded_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def source_day_inventory(spark: SparkSession, root: str) -> DataFrame:
     return listing.source_day_inventory(objects(spark, root))
+
+
+# --- aggregates over deduplicated measurements -----------------------------
+
+
+def daily_station_average(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_station_average(deduped(spark, root))
+
+
+def daily_country_average(spark: SparkSession, root: str) -> DataFrame:
+    return daily.daily_country_average(deduped(spark, root))
+
+
+def hourly_city_average(spark: SparkSession, root: str) -> DataFrame:
+    return daily.hourly_city_average(deduped(spark, root))
+
+
+def diurnal_profile_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return daily.diurnal_profile_by_country(deduped(spark, root))
+
+
+def weekday_profile_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return daily.weekday_profile_by_country(deduped(spark, root))
+
+
+def mobile_vs_fixed_summary(spark: SparkSession, root: str) -> DataFrame:
+    return daily.mobile_vs_fixed_summary(deduped(spark, root))
+
+
+def grid_cell_average(spark: SparkSession, root: str) -> DataFrame:
+    return daily.grid_cell_average(deduped(spark, root))
+
+
+def pollutant_daily_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return daily.pollutant_daily_pivot(deduped(spark, root))
+
+
+def normalize_gas_units(spark: SparkSession, root: str) -> DataFrame:
+    return daily.normalize_gas_units(deduped(spark, root), pollutants(spark, root))
+
+
+def pollutant_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return daily.pollutant_catalog_coverage(deduped(spark, root), pollutants(spark, root))
+
+
+def latest_reading_per_station(spark: SparkSession, root: str) -> DataFrame:
+    return daily.latest_reading_per_station(deduped(spark, root))
+
+
+def station_hourly_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return daily.station_hourly_completeness(deduped(spark, root))
+
+
+def city_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    return daily.city_day_over_day_change(deduped(spark, root))
+
+
+def pm25_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
+    return daily.pm25_daily_aqi(deduped(spark, root))
+
+
+def pm25_exceedance_days(spark: SparkSession, root: str) -> DataFrame:
+    return daily.pm25_exceedance_days(deduped(spark, root))
+
+
+def rollup_city_country_world(spark: SparkSession, root: str) -> DataFrame:
+    return daily.rollup_city_country_world(deduped(spark, root))
+
+
+def cube_country_parameter_day(spark: SparkSession, root: str) -> DataFrame:
+    return daily.cube_country_parameter_day(deduped(spark, root))
