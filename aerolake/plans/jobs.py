@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import daily, listing, quality
+from aerolake.operators import daily, listing, pairs, quality, ranking
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.sources.measurements import parse_lines
@@ -241,3 +241,43 @@ def rollup_city_country_world(spark: SparkSession, root: str) -> DataFrame:
 
 def cube_country_parameter_day(spark: SparkSession, root: str) -> DataFrame:
     return daily.cube_country_parameter_day(deduped(spark, root))
+
+
+# --- rankings, quantiles and PM pairs ---------------------------------------
+
+
+def top_polluted_cities(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.top_polluted_cities(deduped(spark, root))
+
+
+def country_pm25_rank(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.country_pm25_rank(deduped(spark, root))
+
+
+def station_rank_within_country(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.station_rank_within_country(deduped(spark, root))
+
+
+def pm25_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.pm25_quantiles_by_country(deduped(spark, root))
+
+
+def approx_pm25_percentiles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.approx_pm25_percentiles_by_country(deduped(spark, root))
+
+
+def pm25_pm10_ratio_by_station(spark: SparkSession, root: str) -> DataFrame:
+    return pairs.pm25_pm10_ratio_by_station(deduped(spark, root))
+
+
+def pm_correlation_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return pairs.pm_correlation_by_country(deduped(spark, root))
+
+
+def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit the per-country model; with ``model_path`` the coefficients are also saved there."""
+    coefficients = pairs.pm25_from_pm10_model(deduped(spark, root))
+    if model_path is not None:
+        pairs.save_model(coefficients, model_path)
+        return spark.read.parquet(model_path)
+    return coefficients
