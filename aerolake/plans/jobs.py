@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import daily, listing, pairs, quality, ranking
+from aerolake.operators import daily, listing, pairs, quality, ranking, series
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.sources.measurements import parse_lines
@@ -281,3 +281,47 @@ def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None
         pairs.save_model(coefficients, model_path)
         return spark.read.parquet(model_path)
     return coefficients
+
+
+# --- per-station time series ------------------------------------------------
+
+
+def station_rolling_24h_average(spark: SparkSession, root: str) -> DataFrame:
+    return series.station_rolling_24h_average(deduped(spark, root))
+
+
+def station_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return series.station_data_gaps(deduped(spark, root))
+
+
+def pm25_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return series.pm25_spikes(deduped(spark, root))
+
+
+def station_uptime_runs(spark: SparkSession, root: str) -> DataFrame:
+    return series.station_uptime_runs(deduped(spark, root))
+
+
+def hourly_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    return series.hourly_gap_fill(deduped(spark, root))
+
+
+def pm25_exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return series.pm25_exceedance_streaks(deduped(spark, root))
+
+
+def station_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    return series.station_trend_slope(deduped(spark, root))
+
+
+def outlier_flags_mad(spark: SparkSession, root: str) -> DataFrame:
+    return series.outlier_flags_mad(deduped(spark, root))
+
+
+def station_attribute_history(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """The attribute history; with ``history_path`` it is also (re)written there."""
+    history = series.station_attribute_history(deduped(spark, root))
+    if history_path is not None:
+        series.write_history(history, history_path)
+        return spark.read.parquet(history_path)
+    return history
