@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import daily, listing, pairs, quality, ranking, series
+from aerolake.operators import daily, listing, models, pairs, quality, ranking, series, stations
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
+from aerolake.session import scratch_path
 from aerolake.sources.measurements import parse_lines
 from aerolake.sources.tables import load_table
 
@@ -325,3 +326,36 @@ def station_attribute_history(spark: SparkSession, root: str, history_path: str
         series.write_history(history, history_path)
         return spark.read.parquet(history_path)
     return history
+
+
+# --- stations, networks and models ------------------------------------------
+
+
+def station_registry(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_registry(deduped(spark, root))
+
+
+def nearby_station_pairs(spark: SparkSession, root: str, max_km: float = 10.0) -> DataFrame:
+    return stations.nearby_station_pairs(station_registry(spark, root), max_km)
+
+
+def station_networks(spark: SparkSession, root: str, max_km: float = 10.0) -> DataFrame:
+    return stations.station_networks(spark, station_registry(spark, root), max_km)
+
+
+def station_profile_clusters(
+    spark: SparkSession, root: str, k: int = 6, model_path: str | None = None
+) -> DataFrame:
+    """Profile clusters; the model and centres are saved under ``model_path``
+    (a new folder under the session's work folder when not given)."""
+    path = model_path or scratch_path(spark, "profile-clusters")
+    return stations.station_profile_clusters(spark, deduped(spark, root), k, model_path=path)
+
+
+def city_pm25_next_day_forecast(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or scratch_path(spark, "next-day-forecast")
+    return models.city_pm25_next_day_forecast(deduped(spark, root), model_path=path)
+
+
+def colocated_sensor_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return models.colocated_sensor_calibration(deduped(spark, root))
