@@ -193,17 +193,18 @@ def _starts_with_date(s):
     return s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd").isNotNull()
 
 
-def line_verdicts(lines: DataFrame) -> DataFrame:
-    """Every line of the lines table with ``reason``: why it cannot serve as a
-    measurement, or null for a good line.
+def classify_lines(lines: DataFrame, keep=("object_key", "line_no")) -> DataFrame:
+    """Every line with its measurement fields and ``reason``: why it cannot
+    serve as a measurement, or null for a good line.
 
     Reasons, first that applies: ``empty`` (blank), ``not_json`` (not one
     complete JSON object), ``no_parameter``, ``no_local_date`` (absent, null
     or not starting with a valid yyyy-MM-dd), ``bad_value`` (present but
-    neither a number nor null).  Keys are case-sensitive.
+    neither a number nor null).  Keys are case-sensitive, and unknown keys
+    are no reason.  ``keep`` columns of ``lines`` are carried through.
     """
-    blank = is_blank("line")
-    parsed = parse_lines(lines, keep=("object_key", "line_no", "line"), wire_dates=True, flag_valid=True)
+    keep = tuple(keep)
+    parsed = parse_lines(lines, keep=(*keep, "line"), wire_dates=True, flag_valid=True)
     raw_value = F.get_json_object("line", "$.value")
     reason = (
         F.when(~F.col("is_object"), F.lit("not_json"))
@@ -211,12 +212,9 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
         .when(F.col("local_text").isNull() | ~_starts_with_date(F.col("local_text")), F.lit("no_local_date"))
         .when(F.col("value").isNull() & raw_value.isNotNull(), F.lit("bad_value"))
     )
-    good_or_bad = parsed.select(
-        "object_key", "line_no", "line", *MEASUREMENT_FIELDS, reason.alias("reason")
-    )
-    empties = lines.where(blank).select(
-        "object_key",
-        "line_no",
+    good_or_bad = parsed.select(*keep, "line", *MEASUREMENT_FIELDS, reason.alias("reason"))
+    empties = lines.where(is_blank("line")).select(
+        *keep,
         "line",
         *[F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in MEASUREMENT_FIELDS],
         F.lit("empty").alias("reason"),
@@ -224,6 +222,11 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
     return good_or_bad.unionByName(empties)
 
 
+def line_verdicts(lines: DataFrame) -> DataFrame:
+    """:func:`classify_lines` over the lines table (object_key, line_no, line)."""
+    return classify_lines(lines, ("object_key", "line_no"))
+
+
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """The quarantined lines: object_key, line_no and reason."""
     return line_verdicts(lines).where(F.col("reason").isNotNull()).select("object_key", "line_no", "reason")

@@ -106,19 +106,76 @@ def read_measurements(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     return parse_lines(read_text_lines(spark, path))
 
 
-def read_raw(spark: SparkSession, path: str | Sequence[str], infer_timestamps: bool = False) -> DataFrame:
-    """Read raw JSON-lines files with a schema inferred from the data.
+def _fold_case(dtype: T.DataType) -> T.DataType:
+    """Keep one field of each group of names equal but for case, recursively.
 
-    Inference samples every record, so this costs an extra pass over the
-    files.  Timestamp inference stays off by default: an inferred timestamp
-    loses the local calendar date that the reports filter on.
+    The feed uses camelCase keys; a stray spelling such as ``Location`` or
+    ``Value`` is dropped in favour of the name starting in lower case.
+    """
+    if isinstance(dtype, T.StructType):
+        groups: dict[str, list[T.StructField]] = {}
+        for f in dtype.fields:
+            groups.setdefault(f.name.lower(), []).append(f)
+        kept = []
+        for f in dtype.fields:
+            group = groups[f.name.lower()]
+            best = sorted(group, key=lambda g: (not g.name[:1].islower(), g.name))[0]
+            if f is best:
+                kept.append(T.StructField(f.name, _fold_case(f.dataType), f.nullable))
+        return T.StructType(kept)
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_fold_case(dtype.elementType), dtype.containsNull)
+    return dtype
+
+
+def infer_raw_schema(spark: SparkSession, path: str | Sequence[str], infer_timestamps: bool = False) -> T.StructType:
+    """Infer the schema of raw JSON-lines files, as warehouse auto-detection does.
+
+    Inference reads every record.  Keys are told apart by case while
+    inferring (so ``Location`` and ``location`` cannot collide), then folded
+    to one field per case-insensitive name, which any Spark session can
+    resolve.  Timestamp inference stays off by default: an inferred
+    timestamp loses the local calendar date the reports filter on.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return (
-        spark.read.option("inferTimestamp", str(bool(infer_timestamps)).lower())
-        .option("lineSep", "\n")
-        .json(paths)
-    )
+    key = "spark.sql.caseSensitive"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        schema = (
+            spark.read.option("inferTimestamp", str(bool(infer_timestamps)).lower())
+            .option("lineSep", "\n")
+            .json(paths)
+            .schema
+        )
+    finally:
+        spark.conf.set(key, before)
+    return _fold_case(schema)
+
+
+def read_raw(spark: SparkSession, path: str | Sequence[str], infer_timestamps: bool = False) -> DataFrame:
+    """Read raw JSON-lines files with the schema inferred from them
+    (:func:`infer_raw_schema`); this costs an extra pass over the files."""
+    paths = [path] if isinstance(path, str) else list(path)
+    schema = infer_raw_schema(spark, paths, infer_timestamps)
+    return spark.read.schema(schema).option("lineSep", "\n").json(paths)
+
+
+def schema_fields(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """One row per leaf field of a (nested) schema: dotted path and type."""
+    rows = []
+
+    def walk(prefix: str, dtype: T.DataType) -> None:
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(f"{prefix}.{f.name}" if prefix else f.name, f.dataType)
+        elif isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            walk(f"{prefix}[]", dtype.elementType)
+        else:
+            rows.append((prefix, dtype.simpleString()))
+
+    walk("", schema)
+    return spark.createDataFrame(rows, "field string, data_type string")
 
 
 def to_calendar_dates(df: DataFrame) -> DataFrame:
