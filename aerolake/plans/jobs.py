@@ -19,11 +19,11 @@ from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.session import scratch_path
 from aerolake.sources.measurements import parse_lines
-from aerolake.sources.tables import load_table
+from aerolake.sources.tables import load_table, spread_small_scan
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "aq_lines")
+    return spread_small_scan(load_table(spark, root, "aq_lines"))
 
 
 def objects(spark: SparkSession, root: str) -> DataFrame:

@@ -8,3 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing JSON is the costly step of most jobs.  A table stored in a few
+    large row groups scans as a few tasks; spreading it first lets every core
+    parse.  A large table already scans as many splits and is left alone, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
