@@ -10,6 +10,8 @@ as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
@@ -359,3 +361,19 @@ def city_pm25_next_day_forecast(spark: SparkSession, root: str, model_path: str
 
 def colocated_sensor_calibration(spark: SparkSession, root: str) -> DataFrame:
     return models.colocated_sensor_calibration(deduped(spark, root))
+
+
+def upsert_measurement_table(
+    spark: SparkSession,
+    root: str,
+    table_path: str | None = None,
+    start: dt.date = dt.date(2020, 1, 12),
+    end: dt.date = dt.date(2020, 2, 1),
+) -> DataFrame:
+    """Merge the folder days ``start``..``end`` one by one into a keyed table
+    (a new folder under the session's work folder when not given)."""
+    from aerolake.plans import upsert
+    from aerolake.sources.files import day_range
+
+    path = table_path or scratch_path(spark, "measurement-table")
+    return upsert.upsert_days(spark, lines(spark, root), objects(spark, root), path, day_range(start, end))
