@@ -157,22 +157,35 @@ def city_name_variants(measurements: DataFrame) -> DataFrame:
     return groups.where(F.size("variants") >= 2)
 
 
-def attribution_sources(parsed: DataFrame) -> DataFrame:
-    """Readings, stations and URLs per attribution name.
+def attribution_sources(measurements: DataFrame) -> DataFrame:
+    """Readings, stations and URLs per attribution name (null name its own group).
 
-    ``parsed`` carries ``object_key`` and ``line_no`` to identify a reading,
-    so a reading listing a name twice counts once.
+    Names are made distinct inside each reading before exploding, so a reading
+    listing a name twice counts once without keying any shuffle by reading;
+    URLs are counted from a second explode.  Both sides are hash aggregations
+    by name, merged by a union and a final grouping.
     """
-    credits = parsed.select(
-        "object_key", "line_no", "location", F.explode("attribution").alias("_a")
-    ).select("object_key", "line_no", "location", F.col("_a.name").alias("name"), F.col("_a.url").alias("url"))
-    per_line = credits.groupBy("name", "object_key", "line_no").agg(
-        F.first("location").alias("location"), F.collect_set("url").alias("urls")
+    names = measurements.select(
+        "location", F.explode(F.array_distinct(F.col("attribution.name"))).alias("name")
     )
-    return per_line.groupBy("name").agg(
+    readings = names.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("location").alias("n_stations"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("urls")))).cast("long").alias("n_urls"),
+        F.lit(0).cast("long").alias("n_urls"),
+    )
+    credits = measurements.select(F.explode("attribution").alias("_a")).select(
+        F.col("_a.name").alias("name"), F.col("_a.url").alias("url")
+    )
+    urls = credits.groupBy("name").agg(
+        F.lit(0).cast("long").alias("n_lines"),
+        F.lit(0).cast("long").alias("n_stations"),
+        F.count_distinct("url").alias("n_urls"),
+    )
+    return (
+        readings.unionByName(urls)
+        .groupBy("name")
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_stations").alias("n_stations"), F.sum("n_urls").alias("n_urls"))
+        .where(F.col("n_lines") > 0)
     )
 
 

@@ -48,28 +48,34 @@ def previous_row(
     """Add ``prev_<c>`` for each column of ``order`` and ``carry``: the values of
     the preceding row of the same ``keys`` in ``order``; null on the first row.
 
-    ``order[0]`` must be a timestamp.  Rows are partitioned by the keys and a
-    time bucket of ``bucket_us``; the first row of a bucket takes the last row
-    of the nearest earlier non-empty bucket, found by a window over the
-    per-bucket summary (one row per key and bucket).  Keys must be non-null.
+    ``order[0]`` must be a timestamp.  Rows are ordered inside (keys, time
+    bucket of ``bucket_us``) partitions.  The first row of a bucket takes the
+    last row of the nearest earlier non-empty bucket, from a window over the
+    buckets' last rows (one row per key and bucket).  Every branch reads the
+    same bucketed shuffle, which Spark computes once and reuses.  Keys must be
+    non-null.
     """
     fields = list(dict.fromkeys([*order, *carry]))
-    rows = df.withColumn("_b", _bucket(order[0], bucket_us))
-    last = rows.groupBy(*keys, "_b").agg(
-        F.max_by(F.struct(*fields), F.struct(*order)).alias("_last")
+    row = F.struct(*fields)
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
+    whole_bucket = Window.partitionBy(*keys, "_b")
+    ranked = df.withColumn("_b", _bucket(order[0], bucket_us)).select(
+        *df.columns,
+        "_b",
+        row.alias("_row"),
+        F.lag(row).over(in_bucket).alias("_lag"),
+        F.row_number().over(in_bucket).alias("_rn"),
+        F.count(F.lit(1)).over(whole_bucket).alias("_n"),
     )
-    prev_bucket = last.select(
-        *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry_in")
-    )
-    joined = rows.join(prev_bucket, [*keys, "_b"], "left")
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    prev = F.when(F.row_number().over(w) == 1, F.col("_carry_in")).otherwise(
-        F.lag(F.struct(*fields)).over(w)
-    )
-    out = joined.withColumn("_prev", prev)
-    return out.select(
-        *df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields]
+    lasts = ranked.where(F.col("_rn") == F.col("_n")).select(*keys, "_b", F.col("_row").alias("_last"))
+    carry_in = lasts.select(
+        *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_prev")
     )
+    # A row struct is never null, so a null lag marks a bucket's first row.
+    firsts = ranked.where(F.col("_lag").isNull()).join(carry_in, [*keys, "_b"], "left")
+    others = ranked.where(F.col("_lag").isNotNull()).withColumn("_prev", F.col("_lag"))
+    out = firsts.select(*df.columns, "_prev").unionByName(others.select(*df.columns, "_prev"))
+    return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields])
 
 
 def station_rolling_24h_average(d: DataFrame, parameters: Sequence[str] = (PM25, PM10)) -> DataFrame:

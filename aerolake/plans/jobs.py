@@ -19,7 +19,7 @@ from aerolake.operators import dedupe as dedupe_ops
 from aerolake.operators import daily, listing, models, pairs, quality, ranking, series, stations
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
-from aerolake.session import scratch_path
+from aerolake.session import scratch_path, work_dir
 from aerolake.sources.measurements import parse_lines
 from aerolake.sources.tables import load_table, spread_small_scan
 
@@ -41,6 +41,15 @@ def deduped(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_ops.dedupe_measurements(lines(spark, root), objects(spark, root))
 
 
+def deduped_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated measurements written once to the session's checkpoint
+    folder, for jobs whose plans read them more than once (self-joins,
+    boundary stitching, repeated statistics): the lines are parsed and
+    deduplicated once, and a lost executor recomputes nothing upstream."""
+    work_dir(spark)
+    return deduped(spark, root).checkpoint()
+
+
 # --- reader and reports -----------------------------------------------------
 
 
@@ -127,8 +136,7 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribution_sources(spark: SparkSession, root: str) -> DataFrame:
-    parsed = parse_lines(lines(spark, root), keep=("object_key", "line_no"))
-    return quality.attribution_sources(parsed)
+    return quality.attribution_sources(measurements(spark, root))
 
 
 def averaging_period_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +235,7 @@ def station_hourly_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
-    return daily.city_day_over_day_change(deduped(spark, root))
+    return daily.city_day_over_day_change(deduped_stored(spark, root))
 
 
 def pm25_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
@@ -270,16 +278,16 @@ def approx_pm25_percentiles_by_country(spark: SparkSession, root: str) -> DataFr
 
 
 def pm25_pm10_ratio_by_station(spark: SparkSession, root: str) -> DataFrame:
-    return pairs.pm25_pm10_ratio_by_station(deduped(spark, root))
+    return pairs.pm25_pm10_ratio_by_station(deduped_stored(spark, root))
 
 
 def pm_correlation_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return pairs.pm_correlation_by_country(deduped(spark, root))
+    return pairs.pm_correlation_by_country(deduped_stored(spark, root))
 
 
 def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit the per-country model; with ``model_path`` the coefficients are also saved there."""
-    coefficients = pairs.pm25_from_pm10_model(deduped(spark, root))
+    coefficients = pairs.pm25_from_pm10_model(deduped_stored(spark, root))
     if model_path is not None:
         pairs.save_model(coefficients, model_path)
         return spark.read.parquet(model_path)
@@ -294,11 +302,11 @@ def station_rolling_24h_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_data_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return series.station_data_gaps(deduped(spark, root))
+    return series.station_data_gaps(deduped_stored(spark, root))
 
 
 def pm25_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return series.pm25_spikes(deduped(spark, root))
+    return series.pm25_spikes(deduped_stored(spark, root))
 
 
 def station_uptime_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -318,12 +326,12 @@ def station_trend_slope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlier_flags_mad(spark: SparkSession, root: str) -> DataFrame:
-    return series.outlier_flags_mad(deduped(spark, root))
+    return series.outlier_flags_mad(deduped_stored(spark, root))
 
 
 def station_attribute_history(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """The attribute history; with ``history_path`` it is also (re)written there."""
-    history = series.station_attribute_history(deduped(spark, root))
+    history = series.station_attribute_history(deduped_stored(spark, root))
     if history_path is not None:
         series.write_history(history, history_path)
         return spark.read.parquet(history_path)
@@ -338,11 +346,11 @@ def station_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearby_station_pairs(spark: SparkSession, root: str, max_km: float = 10.0) -> DataFrame:
-    return stations.nearby_station_pairs(station_registry(spark, root), max_km)
+    return stations.nearby_station_pairs(stations.station_registry(deduped_stored(spark, root)), max_km)
 
 
 def station_networks(spark: SparkSession, root: str, max_km: float = 10.0) -> DataFrame:
-    return stations.station_networks(spark, station_registry(spark, root), max_km)
+    return stations.station_networks(spark, stations.station_registry(deduped_stored(spark, root)), max_km)
 
 
 def station_profile_clusters(
@@ -351,16 +359,16 @@ def station_profile_clusters(
     """Profile clusters; the model and centres are saved under ``model_path``
     (a new folder under the session's work folder when not given)."""
     path = model_path or scratch_path(spark, "profile-clusters")
-    return stations.station_profile_clusters(spark, deduped(spark, root), k, model_path=path)
+    return stations.station_profile_clusters(spark, deduped_stored(spark, root), k, model_path=path)
 
 
 def city_pm25_next_day_forecast(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     path = model_path or scratch_path(spark, "next-day-forecast")
-    return models.city_pm25_next_day_forecast(deduped(spark, root), model_path=path)
+    return models.city_pm25_next_day_forecast(deduped_stored(spark, root), model_path=path)
 
 
 def colocated_sensor_calibration(spark: SparkSession, root: str) -> DataFrame:
-    return models.colocated_sensor_calibration(deduped(spark, root))
+    return models.colocated_sensor_calibration(deduped_stored(spark, root))
 
 
 def upsert_measurement_table(

@@ -57,15 +57,15 @@ def test_city_name_variants_group_spellings(spark):
 def test_attribution_counts_a_reading_once_per_name(spark):
     # Made-up attribution lists.
     rows = [
-        ("k", 1, "s1", [("a", "u1"), ("a", "u2")]),
-        ("k", 2, "s2", [("a", "u1"), ("b", None)]),
-        ("k", 3, "s2", None),
+        ("s1", [("a", "u1"), ("a", "u2")]),
+        ("s2", [("a", "u1"), ("b", None)]),
+        ("s2", None),
+        ("s3", []),
+        (None, [(None, "u3"), ("b", "u4")]),
     ]
-    df = spark.createDataFrame(
-        rows, "object_key string, line_no long, location string, attribution array<struct<name:string,url:string>>"
-    )
+    df = spark.createDataFrame(rows, "location string, attribution array<struct<name:string,url:string>>")
     got = {r.name: (r.n_lines, r.n_stations, r.n_urls) for r in quality.attribution_sources(df).collect()}
-    assert got == {"a": (2, 2, 2), "b": (1, 1, 0)}
+    assert got == {"a": (2, 2, 2), "b": (2, 1, 1), None: (1, 0, 1)}
 
 
 def test_networks_are_the_connected_components(spark, sf):
