@@ -88,3 +88,31 @@ def raw_table_fields(spark: SparkSession, database: str, table: str, fields=("lo
     t = spark.table(f"{database}.{table}")
     ok = F.col("_corrupt_record").isNull() if "_corrupt_record" in t.columns else F.lit(True)
     return t.select(*[F.when(ok, F.col(f).cast("string")).alias(f) if f in t.columns else F.lit(None).cast("string").alias(f) for f in fields])
+
+
+# Spark SQL of a report over a view of typed measurements; the pollutant list
+# and window are bound as named parameters.
+REPORT_VIEW_SQL = """
+SELECT country, city, coordinates,
+       coordinates.latitude AS latitude, coordinates.longitude AS longitude,
+       date.local AS date, location, parameter, sourceName, sourceType, unit, value
+FROM IDENTIFIER(:view)
+WHERE array_contains(:parameters, parameter)
+  AND date.local BETWEEN :start AND :end
+"""
+
+
+def report_from_view(spark: SparkSession, view: str, parameters=("pm25", "pm10"), start=None, end=None) -> DataFrame:
+    """A report written as SQL over a named view of measurements
+    (see :func:`register_view`), with parameters bound, not spliced."""
+    from pyspark.sql import functions as F
+
+    from aerolake.schema import DEFAULT_END, DEFAULT_START
+
+    args = {
+        "view": view,
+        "parameters": F.array(*[F.lit(p) for p in parameters]),
+        "start": start or DEFAULT_START,
+        "end": end or DEFAULT_END,
+    }
+    return spark.sql(REPORT_VIEW_SQL, args=args)

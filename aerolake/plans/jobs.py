@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import daily, listing, models, pairs, quality, ranking, series, stations
+from aerolake.operators import daily, delivery, listing, models, pairs, quality, ranking, series, stations
 from aerolake.operators import reports as report_ops
 from aerolake.schema import PM10, PM25
 from aerolake.session import scratch_path, work_dir
@@ -385,3 +385,14 @@ def upsert_measurement_table(
 
     path = table_path or scratch_path(spark, "measurement-table")
     return upsert.upsert_days(spark, lines(spark, root), objects(spark, root), path, day_range(start, end))
+
+
+# --- feed delivery ------------------------------------------------------------
+
+
+def delivery_latency_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_latency_by_source(lines(spark, root), objects(spark, root))
+
+
+def country_daily_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.country_daily_exceedance_share(deduped(spark, root))
