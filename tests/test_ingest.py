@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from aerolake.plans import ingest
 from aerolake.streaming.jobs import ingest_new
