@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 _CALENDAR_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T|$)"
 # The yyyy-MM-dd folder segment of an object key or a file path.
 _DAY_SEGMENT = r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)"
+# An ISO-8601 instant: date, 'T', time, and 'Z' or a numeric offset.
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 _MICROS_PER_HOUR = 3_600_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -38,9 +40,11 @@ def calendar_date(text: Column | str) -> Column:
 def utc_instant(text: Column | str) -> Column:
     """An ISO-8601 instant such as ``2020-01-12T02:33:45.123Z`` as a timestamp.
 
-    Milliseconds are kept; a string that is not an instant gives null.
+    Milliseconds are kept; a string that is not an instant (no time, or no
+    zone) gives null.
     """
-    return F.try_to_timestamp(_col(text))
+    s = _col(text)
+    return F.when(s.rlike(_INSTANT), F.try_to_timestamp(s))
 
 
 def local_hour(text: Column | str) -> Column:

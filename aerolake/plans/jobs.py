@@ -286,15 +286,11 @@ def pm_correlation_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Fit the per-country model; with ``model_path`` the coefficients are also saved there."""
-    coefficients = pairs.pm25_from_pm10_model(deduped_stored(spark, root))
-    if model_path is not None:
-        pairs.save_model(coefficients, model_path)
-        return spark.read.parquet(model_path)
-    return coefficients
-
-
-# --- per-station time series ------------------------------------------------
+    """Fit the per-country model and save its coefficients under ``model_path``
+    (a new folder under the session's work folder when not given)."""
+    path = model_path or scratch_path(spark, "pm25-from-pm10")
+    pairs.save_model(pairs.pm25_from_pm10_model(deduped_stored(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def station_rolling_24h_average(spark: SparkSession, root: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_inferred_read_gives_the_same_calendar_dates(spark, data_dir):
     pick = ["location", F.col("date.local").alias("local"), F.col("date.utc").alias("utc")]
     good = F.col("local").isNotNull()
     assert rows(fixed.select(*pick).where(good).collect()) == rows(inferred.select(*pick).where(good).collect())
+
+
+def test_report_tables_are_external_and_refreshable(spark):
+    out = tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame([("pm25", 1.0)], "parameter string, value double").write.parquet(f"{out}/r")
+    t = catalog.register_parquet_table(spark, "aq_test", "global_pm25", f"{out}/r")
+    assert t.count() == 1
+    catalog.register_parquet_table(spark, "aq_test", "global_pm25", f"{out}/r")
+    spark.createDataFrame([("pm25", 2.0)], "parameter string, value double").write.mode("append").parquet(f"{out}/r")
+    catalog.refresh(spark, "aq_test", "global_pm25")
+    assert spark.table("aq_test.global_pm25").count() == 2
+    spark.sql("DROP TABLE aq_test.global_pm25")
+    assert any(f.endswith(".parquet") for f in os.listdir(f"{out}/r"))
