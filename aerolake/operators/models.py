@@ -83,7 +83,7 @@ def _latest_source_type(d: DataFrame) -> DataFrame:
 
 
 def colocated_sensor_calibration(
-    d: DataFrame, max_km: float = 5.0, min_pairs: int = 24, parameter: str = "pm25"
+    d: DataFrame, max_km: float = 10.0, min_pairs: int = 24, parameter: str = "pm25"
 ) -> DataFrame:
     """Linear corrections for community sensors from their nearest government monitor.
 
@@ -92,8 +92,9 @@ def colocated_sensor_calibration(
     ``parameter`` at the same UTC hour form the training pairs; the
     per-station least-squares fit ``reference = intercept + slope * sensor``
     is closed-form from grouped moments.  Returned per calibrated station:
-    the reference, pairs, slope, intercept, r², and the mean absolute error
-    against the reference before and after correction.
+    the reference, pairs, slope, intercept, r², and the mean absolute and
+    root-mean-square error against the reference before and after
+    correction (least squares never has a larger RMSE than no correction).
     """
     st = _latest_source_type(d)
     pairs = nearby_station_pairs(st, max_km)
@@ -130,6 +131,7 @@ def colocated_sensor_calibration(
             F.avg("v").alias("_mx"),
             F.avg("ref_v").alias("_my"),
             F.avg(F.abs(F.col("ref_v") - F.col("v"))).alias("mae_raw"),
+            F.sqrt(F.avg(F.pow(F.col("ref_v") - F.col("v"), 2))).alias("rmse_raw"),
         )
         .where((F.col("n_pairs") >= min_pairs) & (F.col("_vx") > 0))
     )
@@ -139,8 +141,10 @@ def colocated_sensor_calibration(
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
         "mae_raw",
+        "rmse_raw",
     )
+    resid = F.col("ref_v") - (F.col("intercept") + F.col("slope") * F.col("v"))
     after = obs.join(coef.select("location", "slope", "intercept"), "location").groupBy("location").agg(
-        F.avg(F.abs(F.col("ref_v") - (F.col("intercept") + F.col("slope") * F.col("v")))).alias("mae_calibrated")
+        F.avg(F.abs(resid)).alias("mae_calibrated"), F.sqrt(F.avg(F.pow(resid, 2))).alias("rmse_calibrated")
     )
     return coef.join(after, "location")
