@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.schema import DEFAULT_END, DEFAULT_START, PM25, PM_PARAMETERS, REPORT_COLUMNS
+from aerolake.schema import DEFAULT_END, DEFAULT_START, PM25, PM_PARAMETERS, REPORT_COLUMNS, UGM3, UGM3_ASCII
 
 
 def filter_parameters(df: DataFrame, *parameters: str) -> DataFrame:
@@ -80,16 +80,44 @@ def all_pm_report(
     return pm_report(measurements, parameters, start, end)
 
 
-def write_report(df: DataFrame, path: str, num_files: int | None = 1, mode: str = "errorifexists") -> None:
+def write_report(
+    df: DataFrame,
+    path: str,
+    num_files: int | None = 1,
+    mode: str = "errorifexists",
+    partition_by: tuple[str, ...] = (),
+) -> None:
     """Write a report as Parquet.
 
     ``num_files=1`` gives one data file, as report consumers expect; it is a
     round-robin ``repartition``, so the scan and filter upstream stay
     parallel.  ``num_files=None`` writes one file per task, which is what a
-    large report should use.  By default an existing path is an error.
+    large report should use, optionally in ``partition_by`` folders (e.g.
+    ``("date",)``) so readers prune by day.  By default an existing path is an
+    error.
     """
     out = df if num_files is None else df.repartition(num_files)
-    out.write.mode(mode).parquet(path)
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def normalized_pm_report(report: DataFrame) -> DataFrame:
+    """Report rows with one spelling per mass unit and a comparable value.
+
+    ``unit_normalized`` is ``µg/m³`` for both ``µg/m³`` and ``ug/m3``, the
+    unit as written otherwise; ``value_ugm3`` is the value when the unit is a
+    mass concentration and null otherwise (particulate matter has no molar
+    mass, so a ppm reading of it cannot be converted).
+    """
+    mass = F.col("unit").isin(UGM3, UGM3_ASCII)
+    return report.withColumns(
+        {
+            "unit_normalized": F.when(mass, F.lit(UGM3)).otherwise(F.col("unit")),
+            "value_ugm3": F.when(mass, F.col("value")),
+        }
+    )
 
 
 def _report_sql(parameters: tuple[str, ...]) -> str:
@@ -111,3 +139,9 @@ WHERE parameter IN ({codes}) AND local_date BETWEEN DATE '2020-01-19' AND DATE '
 # Reference SQL (DuckDB) of the two reports over aq_lines, default window.
 PM25_REPORT_SQL = _report_sql((PM25,))
 ALL_PM_REPORT_SQL = _report_sql(PM_PARAMETERS)
+
+NORMALIZED_PM_REPORT_SQL = f"""
+SELECT *, CASE WHEN unit IN ('µg/m³', 'ug/m3') THEN 'µg/m³' ELSE unit END AS unit_normalized,
+       CASE WHEN unit IN ('µg/m³', 'ug/m3') THEN value END AS value_ugm3
+FROM ({ALL_PM_REPORT_SQL})
+"""

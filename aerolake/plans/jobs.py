@@ -65,6 +65,10 @@ def all_pm_report(spark: SparkSession, root: str) -> DataFrame:
     return report_ops.all_pm_report(measurements(spark, root))
 
 
+def normalized_pm_report(spark: SparkSession, root: str) -> DataFrame:
+    return report_ops.normalized_pm_report(all_pm_report(spark, root))
+
+
 # --- the three charts -------------------------------------------------------
 
 

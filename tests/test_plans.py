@@ -46,3 +46,17 @@ def test_report_job_scans_raw_once(spark, data_dir):
         raise AssertionError("an existing report path must be an error")
     except Exception as e:
         assert "already exists" in str(e).lower() or "PATH_ALREADY_EXISTS" in str(e)
+
+
+def test_large_reports_can_be_written_by_day(spark):
+    import datetime as dt
+
+    from aerolake.operators.reports import write_report
+
+    out = tempfile.mkdtemp(prefix="partitioned-") + "/r"
+    df = spark.createDataFrame(
+        [("pm25", dt.date(2020, 1, 19), 1.0), ("pm10", dt.date(2020, 1, 20), 2.0)], "parameter string, date date, value double"
+    )
+    write_report(df, out, num_files=None, partition_by=("date",))
+    assert sorted(os.listdir(out))[:2] == ["_SUCCESS", "date=2020-01-19"] or "date=2020-01-19" in os.listdir(out)
+    assert spark.read.parquet(out).where("date = DATE'2020-01-20'").count() == 1
