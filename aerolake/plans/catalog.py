@@ -36,16 +36,22 @@ def _ddl_columns(schema) -> str:
 
 
 def register_json_table(
-    spark: SparkSession, database: str, table: str, path: str, partition_by: tuple[str, ...] = ("fetch_date",)
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    partition_by: tuple[str, ...] = ("fetch_date",),
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """External JSON table over a raw zone, with the schema inferred from its files.
 
     Partition folders (``fetch_date=``) become a partition column and are
-    recovered, so the table sees every landed day and prunes on it.
+    recovered, so the table sees every landed day and prunes on it.  The
+    inference reads every record unless ``sampling_ratio`` says otherwise.
     """
     from aerolake.sources.measurements import infer_raw_schema
 
-    schema = infer_raw_schema(spark, path)
+    schema = infer_raw_schema(spark, path, sampling_ratio=sampling_ratio)
     parts = [c for c in partition_by if c in schema.fieldNames()]
     _replaceable(spark, database, table)
     name = f"`{database}`.`{table}`"

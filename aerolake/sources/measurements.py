@@ -128,7 +128,12 @@ def _fold_case(dtype: T.DataType) -> T.DataType:
     return dtype
 
 
-def infer_raw_schema(spark: SparkSession, path: str | Sequence[str], infer_timestamps: bool = False) -> T.StructType:
+def infer_raw_schema(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    infer_timestamps: bool = False,
+    sampling_ratio: float = 1.0,
+) -> T.StructType:
     """Infer the schema of raw JSON-lines files, as warehouse auto-detection does.
 
     Inference reads every record.  Keys are told apart by case while
@@ -136,6 +141,10 @@ def infer_raw_schema(spark: SparkSession, path: str | Sequence[str], infer_times
     to one field per case-insensitive name, which any Spark session can
     resolve.  Timestamp inference stays off by default: an inferred
     timestamp loses the local calendar date the reports filter on.
+
+    By default every record is read, which is a full scan of the files; on a
+    large raw zone pass a ``sampling_ratio`` (e.g. 0.01) or the paths of a few
+    recent days, at the risk of missing rare keys.
     """
     paths = [path] if isinstance(path, str) else list(path)
     key = "spark.sql.caseSensitive"
@@ -144,6 +153,7 @@ def infer_raw_schema(spark: SparkSession, path: str | Sequence[str], infer_times
     try:
         schema = (
             spark.read.option("inferTimestamp", str(bool(infer_timestamps)).lower())
+            .option("samplingRatio", str(sampling_ratio))
             .option("lineSep", "\n")
             .json(paths)
             .schema

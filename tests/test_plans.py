@@ -60,3 +60,14 @@ def test_large_reports_can_be_written_by_day(spark):
     write_report(df, out, num_files=None, partition_by=("date",))
     assert sorted(os.listdir(out))[:2] == ["_SUCCESS", "date=2020-01-19"] or "date=2020-01-19" in os.listdir(out)
     assert spark.read.parquet(out).where("date = DATE'2020-01-20'").count() == 1
+
+
+def test_command_line_report_job(spark):
+    from aerolake.cli import main
+    from tests.test_ingest import _gz
+
+    raw = tempfile.mkdtemp(prefix="cli-raw-")
+    _gz(f"{raw}/fetch_date=2020-01-21/part.gz", ['{"location":"a","parameter":"pm25","value":3,"date":{"local":"2020-01-21"}}'])
+    out = tempfile.mkdtemp(prefix="cli-out-")
+    assert main(["build-reports", "--raw", raw, "--output_pm25", f"{out}/pm25", "--output_all_pm", f"{out}/all"]) == 0
+    assert spark.read.parquet(f"{out}/pm25").count() == 1
