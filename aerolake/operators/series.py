@@ -38,18 +38,52 @@ def _bucket(ts: str, bucket_us: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / bucket_us)
 
 
+# Rows aimed at per time bucket of one key, and the bounds of a bucket's width.
+BUCKET_ROWS = 200_000
+MIN_BUCKET_US = 1_000
+MAX_BUCKET_US = DAY_US
+
+
+def time_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    target_rows: int = BUCKET_ROWS,
+    max_us: int = MAX_BUCKET_US,
+) -> DataFrame:
+    """Add ``_b``, a time bucket index whose width is chosen per key.
+
+    A key's width is its time span times ``target_rows`` over its row count,
+    between 1 ms and ``max_us``: a quiet station gets day-wide buckets, a
+    station sending a third of the feed gets buckets narrow enough to hold
+    about ``target_rows`` rows each.  Widths come from one hash aggregation
+    per key, joined back by a size-checked broadcast (a shuffle join beyond
+    it, which adaptive execution splits if one key is skewed).
+    """
+    micros = F.unix_micros(F.col(ts))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(micros) - F.min(micros) + 1).alias("_span")
+    )
+    width = F.least(
+        F.lit(max_us),
+        F.greatest(F.lit(MIN_BUCKET_US), F.floor(F.col("_span") * target_rows / F.col("_n"))),
+    ).cast("long")
+    widths = broadcast_if_small(stats.select(*keys, width.alias("_w")), 2_000_000)
+    return df.join(widths, list(keys)).withColumn("_b", F.floor(micros / F.col("_w"))).drop("_w")
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    bucket_us: int = HOUR_US,
+    target_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each column of ``order`` and ``carry``: the values of
     the preceding row of the same ``keys`` in ``order``; null on the first row.
 
     ``order[0]`` must be a timestamp.  Rows are ordered inside (keys, time
-    bucket of ``bucket_us``) partitions.  The first row of a bucket takes the
+    bucket) partitions, buckets sized per key by :func:`time_buckets`.  The first row of a bucket takes the
     last row of the nearest earlier non-empty bucket, from a window over the
     buckets' last rows (one row per key and bucket).  Every branch reads the
     same bucketed shuffle, which Spark computes once and reuses.  Keys must be
@@ -59,7 +93,7 @@ def previous_row(
     row = F.struct(*fields)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
     whole_bucket = Window.partitionBy(*keys, "_b")
-    ranked = df.withColumn("_b", _bucket(order[0], bucket_us)).select(
+    ranked = time_buckets(df, keys, order[0], target_rows).select(
         *df.columns,
         "_b",
         row.alias("_row"),
@@ -78,38 +112,74 @@ def previous_row(
     return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in fields])
 
 
+def trailing_window_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    value: str,
+    width_us: int,
+    target_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """Sum and count of ``value`` over (ts - width, ts] at every row; (keys, ts)
+    must identify a row and ``value`` must be non-null.
+
+    Computed from prefix sums, with no row copied: each row also emits a
+    probe at ts - width; prefix sums over (keys) in time order are taken
+    inside per-key time buckets and completed with the totals of earlier
+    buckets (a window over one row per key and bucket).  The window is the
+    row's prefix minus its probe's.  Sums are exact in DECIMAL(38, 6).
+    """
+    micros = F.unix_micros(F.col(ts))
+    v = F.col(value).try_cast("decimal(38,6)")
+    rows = df.select(*keys, F.col(ts).alias("_at"), micros.alias("_t"), F.lit(0).alias("_kind"), v.alias("_v"),
+                     F.lit(1).cast("long").alias("_c"))
+    probes = df.select(*keys, F.col(ts).alias("_at"), (micros - width_us).alias("_t"), F.lit(1).alias("_kind"),
+                       F.lit(0).cast("decimal(38,6)").alias("_v"), F.lit(0).cast("long").alias("_c"))
+    events = time_buckets(
+        rows.unionByName(probes).withColumn("_ts", F.timestamp_micros("_t")), keys, "_ts", target_rows
+    )
+    totals = events.groupBy(*keys, "_b").agg(F.sum("_v").alias("_bv"), F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *keys, "_b",
+        F.coalesce(F.sum("_bv").over(before), F.lit(0).cast("decimal(38,6)")).alias("_cv"),
+        F.coalesce(F.sum("_bc").over(before), F.lit(0).cast("long")).alias("_cc"),
+    )
+    upto = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    prefix = events.join(carry, [*keys, "_b"]).select(
+        *keys, "_at", "_kind",
+        (F.col("_cv") + F.sum("_v").over(upto)).alias("_sv"),
+        (F.col("_cc") + F.sum("_c").over(upto)).alias("_sc"),
+    )
+    at_row = prefix.where(F.col("_kind") == 0).drop("_kind")
+    at_probe = prefix.where(F.col("_kind") == 1).select(
+        *keys, "_at", F.col("_sv").alias("_pv"), F.col("_sc").alias("_pc")
+    )
+    out = at_row.join(at_probe, [*keys, "_at"])
+    return out.select(
+        *keys,
+        F.col("_at").alias(ts),
+        (F.col("_sv") - F.col("_pv")).alias("window_sum"),
+        (F.col("_sc") - F.col("_pc")).alias("window_count"),
+    )
+
+
 def station_rolling_24h_average(d: DataFrame, parameters: Sequence[str] = (PM25, PM10)) -> DataFrame:
     """Trailing 24-hour mean and count at each PM reading of each station.
 
-    The window is (utc_ts - 24 h, utc_ts].  Rows are partitioned by
-    (station, pollutant, UTC day); each day's rows also enter the next day's
-    partition as look-back rows, so a 24-hour window never crosses a
-    partition and every row is copied once.
+    The window is (utc_ts - 24 h, utc_ts].  It is computed from exact prefix
+    sums (:func:`trailing_window_stats`), so the work per task is bounded by
+    the per-key time buckets, not by a station's whole history or a day of it.
     """
-    rows = with_values(d).where(F.col("parameter").isin(*parameters)).select(
-        "location", "parameter", "utc_ts", "value"
-    )
-    day = _bucket("utc_ts", DAY_US)
-    spread = rows.select(
-        "*", day.alias("_day"), F.explode(F.array(day, day + 1)).alias("_part")
-    ).withColumn("_own", F.col("_day") == F.col("_part"))
-    w = (
-        Window.partitionBy("location", "parameter", "_part")
-        .orderBy(F.unix_micros("utc_ts"))
-        .rangeBetween(-(DAY_US - 1), 0)
-    )
-    return (
-        spread.select(
-            "location",
-            "parameter",
-            "utc_ts",
-            "value",
-            "_own",
-            F.avg("value").over(w).alias("avg_24h"),
-            F.count("value").over(w).alias("n_24h"),
-        )
-        .where(F.col("_own"))
-        .drop("_own")
+    keys = ["location", "parameter"]
+    rows = with_values(d).where(F.col("parameter").isin(*parameters)).select(*keys, "utc_ts", "value")
+    stats = trailing_window_stats(rows, keys, "utc_ts", "value", DAY_US)
+    return rows.join(stats, [*keys, "utc_ts"]).select(
+        *keys,
+        "utc_ts",
+        "value",
+        (F.col("window_sum").cast("double") / F.col("window_count")).alias("avg_24h"),
+        F.col("window_count").alias("n_24h"),
     )
 
 
@@ -283,7 +353,8 @@ def _sql():
     return {
         "station_rolling_24h_average": f"""{D}
 SELECT location, parameter, utc_ts, value,
-       avg(value) OVER w AS avg_24h, count(value) OVER w AS n_24h
+       CAST(sum(CAST(value AS DECIMAL(38,6))) OVER w AS DOUBLE) / count(value) OVER w AS avg_24h,
+       count(value) OVER w AS n_24h
 FROM d WHERE value IS NOT NULL AND parameter IN ('pm25', 'pm10')
 WINDOW w AS (PARTITION BY location, parameter ORDER BY epoch_us(utc_ts)
              RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)""",

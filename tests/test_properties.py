@@ -145,3 +145,24 @@ def test_calibration_never_worsens_rmse(spark, data_dir):
     for r in got:
         assert r.rmse_calibrated <= r.rmse_raw + 1e-9
         assert r.n_pairs >= 5 and r.reference != r.location
+
+
+def test_tiny_buckets_give_the_same_series(spark, d):
+    from aerolake.operators import series
+
+    rows = d.where(F.col("value").isNotNull() & (F.col("parameter") == "pm25")).select(
+        "location", "parameter", "utc_ts", "value"
+    )
+    keys = ["location", "parameter"]
+    small = series.trailing_window_stats(rows, keys, "utc_ts", "value", series.DAY_US, target_rows=3)
+    large = series.trailing_window_stats(rows, keys, "utc_ts", "value", series.DAY_US)
+    assert sorted(small.collect()) == sorted(large.collect())
+    prev_small = series.previous_row(rows, keys, ["utc_ts"], ["value"], target_rows=2)
+    prev_large = series.previous_row(rows, keys, ["utc_ts"], ["value"])
+    assert sorted(prev_small.collect()) == sorted(prev_large.collect())
+    by_key = {}
+    for r in rows.collect():
+        by_key.setdefault((r.location, r.parameter), []).append((r.utc_ts, r.value))
+    for r in prev_small.collect():
+        earlier = [t for t, _ in by_key[(r.location, r.parameter)] if t < r.utc_ts]
+        assert r.prev_utc_ts == (max(earlier) if earlier else None)
