@@ -120,8 +120,9 @@ def trailing_window_stats(
     width_us: int,
     target_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """Sum and count of ``value`` over (ts - width, ts] at every row; (keys, ts)
-    must identify a row and ``value`` must be non-null.
+    """Each row (keys, ts, value) with the sum and count of ``value`` over
+    (ts - width, ts]; (keys, ts) must identify a row and ``value`` must be
+    non-null.
 
     Computed from prefix sums, with no row copied: each row also emits a
     probe at ts - width; prefix sums over (keys) in time order are taken
@@ -132,9 +133,10 @@ def trailing_window_stats(
     micros = F.unix_micros(F.col(ts))
     v = F.col(value).try_cast("decimal(38,6)")
     rows = df.select(*keys, F.col(ts).alias("_at"), micros.alias("_t"), F.lit(0).alias("_kind"), v.alias("_v"),
-                     F.lit(1).cast("long").alias("_c"))
+                     F.lit(1).cast("long").alias("_c"), F.col(value).alias("_value"))
     probes = df.select(*keys, F.col(ts).alias("_at"), (micros - width_us).alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(0).cast("decimal(38,6)").alias("_v"), F.lit(0).cast("long").alias("_c"))
+                       F.lit(0).cast("decimal(38,6)").alias("_v"), F.lit(0).cast("long").alias("_c"),
+                       F.lit(None).cast(df.schema[value].dataType).alias("_value"))
     events = time_buckets(
         rows.unionByName(probes).withColumn("_ts", F.timestamp_micros("_t")), keys, "_ts", target_rows
     )
@@ -147,7 +149,7 @@ def trailing_window_stats(
     )
     upto = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     prefix = events.join(carry, [*keys, "_b"]).select(
-        *keys, "_at", "_kind",
+        *keys, "_at", "_kind", "_value",
         (F.col("_cv") + F.sum("_v").over(upto)).alias("_sv"),
         (F.col("_cc") + F.sum("_c").over(upto)).alias("_sc"),
     )
@@ -159,6 +161,7 @@ def trailing_window_stats(
     return out.select(
         *keys,
         F.col("_at").alias(ts),
+        F.col("_value").alias(value),
         (F.col("_sv") - F.col("_pv")).alias("window_sum"),
         (F.col("_sc") - F.col("_pc")).alias("window_count"),
     )
@@ -173,8 +176,7 @@ def station_rolling_24h_average(d: DataFrame, parameters: Sequence[str] = (PM25,
     """
     keys = ["location", "parameter"]
     rows = with_values(d).where(F.col("parameter").isin(*parameters)).select(*keys, "utc_ts", "value")
-    stats = trailing_window_stats(rows, keys, "utc_ts", "value", DAY_US)
-    return rows.join(stats, [*keys, "utc_ts"]).select(
+    return trailing_window_stats(rows, keys, "utc_ts", "value", DAY_US).select(
         *keys,
         "utc_ts",
         "value",

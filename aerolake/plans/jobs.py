@@ -298,7 +298,7 @@ def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None
 
 
 def station_rolling_24h_average(spark: SparkSession, root: str) -> DataFrame:
-    return series.station_rolling_24h_average(deduped(spark, root))
+    return series.station_rolling_24h_average(deduped_stored(spark, root))
 
 
 def station_data_gaps(spark: SparkSession, root: str) -> DataFrame:
