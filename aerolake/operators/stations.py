@@ -179,7 +179,7 @@ def station_profile_clusters(
         means = assigned.groupBy("cluster").agg(*[F.avg(f"h{h}").alias(f"h{h}") for h in HOURS]).collect()
         for r in means:
             centers[r["cluster"]] = [r[f"h{h}"] for h in HOURS]
-        nxt = _assign(assigned.drop("cluster").withColumnRenamed("location", "location"), centers).persist()
+        nxt = _assign(assigned.drop("cluster"), centers).persist()
         moved = nxt.join(assigned.select("location", F.col("cluster").alias("_old")), "location").where(
             F.col("cluster") != F.col("_old")
         ).limit(1).count()
@@ -210,11 +210,10 @@ FROM d GROUP BY location""",
     }
 
 
-_RAW_SQL = _sql()
 # Reference SQL (DuckDB) for the station registry.
 STATION_REGISTRY_SQL = (
     "SELECT location, first_seen, last_seen, n_measurements, parameters, l.country, l.city, l.source_name, "
-    "l.latitude, l.longitude FROM (" + _RAW_SQL["station_registry"] + ")"
+    "l.latitude, l.longitude FROM (" + _sql()["station_registry"] + ")"
 )
 NEARBY_STATION_PAIRS_SQL = f"""
 WITH r AS ({STATION_REGISTRY_SQL}),
