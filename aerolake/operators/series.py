@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from aerolake.functions.dates import utc_hour_start
 from aerolake.functions.stats import mean_value
 from aerolake.operators.daily import city_daily_pm25, daily_station_average, pm25_values, with_values
-from aerolake.operators.joins import broadcast_if_small
 from aerolake.schema import PM10, PM25, UGM3
 
 HOUR_US = 3_600_000_000
@@ -57,8 +56,9 @@ def time_buckets(
     between 1 ms and ``max_us``: a quiet station gets day-wide buckets, a
     station sending a third of the feed gets buckets narrow enough to hold
     about ``target_rows`` rows each.  Widths come from one hash aggregation
-    per key, joined back by a size-checked broadcast (a shuffle join beyond
-    it, which adaptive execution splits if one key is skewed).
+    per key.  They are joined back without a pre-count (which would run the
+    aggregation twice): adaptive execution broadcasts them when the
+    aggregated size is small and otherwise splits a skewed key's partition.
     """
     micros = F.unix_micros(F.col(ts))
     stats = df.groupBy(*keys).agg(
@@ -68,7 +68,7 @@ def time_buckets(
         F.lit(max_us),
         F.greatest(F.lit(MIN_BUCKET_US), F.floor(F.col("_span") * target_rows / F.col("_n"))),
     ).cast("long")
-    widths = broadcast_if_small(stats.select(*keys, width.alias("_w")), 2_000_000)
+    widths = stats.select(*keys, width.alias("_w"))
     return df.join(widths, list(keys)).withColumn("_b", F.floor(micros / F.col("_w"))).drop("_w")
 
 
@@ -299,15 +299,15 @@ def outlier_flags_mad(d: DataFrame, k: float = 5.0) -> DataFrame:
     """Readings more than ``k`` median absolute deviations from their station's median.
 
     Medians are Spark's exact ``median`` aggregate, which merges partial
-    value counts map-side.  Per-station statistics are joined back with a
-    size-checked broadcast, else a shuffle join that adaptive execution
-    splits when one station is skewed.
+    value counts map-side.  Per-station statistics are joined back without
+    a pre-count; adaptive execution broadcasts them when small and splits
+    the partition of a skewed station otherwise.
     """
     rows = with_values(d).select("location", "parameter", "utc_ts", "value")
     keys = ["location", "parameter"]
-    med = broadcast_if_small(rows.groupBy(*keys).agg(F.median("value").alias("median")))
+    med = rows.groupBy(*keys).agg(F.median("value").alias("median"))
     dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    mad = broadcast_if_small(dev.groupBy(*keys).agg(F.median("_dev").alias("mad")))
+    mad = dev.groupBy(*keys).agg(F.median("_dev").alias("mad"))
     flagged = dev.join(mad, keys).where((F.col("mad") > 0) & (F.col("_dev") > k * F.col("mad")))
     return flagged.select("location", "parameter", "utc_ts", "value", "median", "mad")
 
