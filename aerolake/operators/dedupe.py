@@ -47,10 +47,12 @@ def dedupe_measurements(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per measurement identity, from its last-fetched copy.
 
     ``objects`` is the source listing (object_key, last_modified, ...).  The
-    pick is one hash aggregation keyed by the identity: ``max_by`` over the
-    fetch order, merged map-side before the shuffle, so repeated deliveries
-    never travel twice and no group is sorted.  ``n_copies`` counts every
-    line with the identity.
+    pick is one aggregation keyed by the identity: ``max_by`` over the fetch
+    order, with a partial step before the shuffle, so repeated deliveries of
+    one identity leave each task as one row.  Spark runs it sort-based (the
+    kept row is a struct), which spills rather than failing; no station's
+    history is ever gathered in one place.  ``n_copies`` counts every line
+    with the identity.
     """
     files = broadcast_if_small(objects.select("object_key", "last_modified"))
     rows = keyed_rows(lines).join(files, "object_key", "left")
