@@ -71,25 +71,65 @@ def station_rank_within_country(d: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank_quantiles(rows: DataFrame, key: str, quantiles=QUANTILES) -> DataFrame:
-    """Exact nearest-rank quantiles of ``value`` per ``key``.
+def _on_key(left: DataFrame, right: DataFrame, key: str, *others: str):
+    cond = left[key].eqNullSafe(right[key])
+    for c in others:
+        cond = cond & (left[c] == right[c])
+    return cond
+
+
+def nearest_rank_quantiles(rows: DataFrame, key: str, quantiles=QUANTILES, bins: int = 4096) -> DataFrame:
+    """Exact nearest-rank quantiles of ``value`` per ``key`` (null key its own group).
 
     The q-quantile is the smallest value with at least ceil(q * n) values at
-    or below it.  Values are counted first (one row per key and distinct
-    value), then a running count over the distinct values finds each rank;
-    the rank target is computed in decimal arithmetic, so 0.98 * 50 is 49.
+    or below it; the rank target is computed in decimal arithmetic, so
+    0.98 * 50 is 49.  The search has two levels, so no key's values are
+    ever ordered in one task: values are counted per (key, value), spread
+    over ``bins`` equal-width bins between the key's minimum and maximum,
+    a running count over the bins finds the bin holding each target rank,
+    and only that bin's distinct values are then ordered.
     """
     counts = rows.groupBy(key, "value").agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(key).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(key)
-    cum = counts.select(
-        key, "value", F.sum("_c").over(w_run).alias("_cum"), F.sum("_c").over(w_all).alias("_n")
+    rng = counts.groupBy(key).agg(
+        F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.sum("_c").alias("_n")
+    )
+    joined = counts.join(rng.withColumnRenamed(key, "_key"), counts[key].eqNullSafe(F.col("_key"))).drop("_key")
+    span = F.col("_hi") - F.col("_lo")
+    binned = joined.withColumn(
+        "_bin",
+        F.when(span > 0, F.least(F.lit(bins - 1), F.floor((F.col("value") - F.col("_lo")) / span * bins))).otherwise(
+            F.lit(0)
+        ).cast("int"),
+    )
+    per_bin = binned.groupBy(key, "_bin").agg(F.sum("_c").alias("_bc"), F.first("_n").alias("_n"))
+    run = Window.partitionBy(key).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hi_rank = F.sum("_bc").over(run)
+    cum_bins = per_bin.select(
+        key, "_bin", "_n", hi_rank.alias("_hi_rank"), (hi_rank - F.col("_bc")).alias("_lo_rank")
+    )
+    wanted = F.array(
+        *[F.struct(F.lit(name).alias("q"), F.ceil(F.lit(Decimal(q)) * F.col("_n")).alias("t")) for name, q in quantiles]
+    )
+    targets = (
+        cum_bins.select(key, "_bin", "_n", "_lo_rank", "_hi_rank", F.explode(wanted).alias("_w"))
+        .where((F.col("_lo_rank") < F.col("_w.t")) & (F.col("_w.t") <= F.col("_hi_rank")))
+        .select(
+            F.col(key).alias("_key"), F.col("_bin").alias("_tbin"), F.col("_n").alias("_tn"), "_lo_rank",
+            F.col("_w.q").alias("_q"), F.col("_w.t").alias("_t"),
+        )
+    )
+    cand = binned.join(targets, binned[key].eqNullSafe(F.col("_key")) & (binned["_bin"] == F.col("_tbin")))
+    within = Window.partitionBy(key, "_q").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (
+        cand.select(key, "_q", F.col("_tn").alias("_n"), "value", (F.col("_lo_rank") + F.sum("_c").over(within)).alias("_cum"), "_t")
+        .where(F.col("_cum") >= F.col("_t"))
+        .groupBy(key, "_q")
+        .agg(F.min("value").alias("_v"), F.first("_n").alias("_n"))
+    )
+    return picked.groupBy(key).agg(
+        F.first("_n").cast("long").alias("n_values"),
+        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name, _ in quantiles],
     )
-    aggs = []
-    for name, q in quantiles:
-        target = F.ceil(F.lit(Decimal(q)) * F.col("_n"))
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col("value"))).alias(name))
-    return cum.groupBy(key).agg(F.first("_n").cast("long").alias("n_values"), *aggs)
 
 
 def pm25_quantiles_by_country(d: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:

@@ -166,3 +166,17 @@ def test_tiny_buckets_give_the_same_series(spark, d):
     for r in prev_small.collect():
         earlier = [t for t, _ in by_key[(r.location, r.parameter)] if t < r.utc_ts]
         assert r.prev_utc_ts == (max(earlier) if earlier else None)
+
+
+def test_quantiles_do_not_depend_on_binning(spark, d):
+    rows = ranking.pm25_values(d).select("country", "value")
+    base = sorted(ranking.nearest_rank_quantiles(rows, "country").collect())
+    for bins in (1, 3, 17):
+        assert sorted(ranking.nearest_rank_quantiles(rows, "country", bins=bins).collect()) == base
+    values = {}
+    for r in rows.collect():
+        values.setdefault(r.country, []).append(r.value)
+    for r in base:
+        vs = sorted(values[r.country])
+        assert r.n_values == len(vs)
+        assert r.p50 == vs[math.ceil(len(vs) * 0.5) - 1]
