@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import quality
+from aerolake.llm.near_duplicates import near_duplicate_classes
 from aerolake.sources import load_table
 
 
@@ -24,3 +25,8 @@ def score_quality(spark: SparkSession, lake: str) -> DataFrame:
     model = quality.train(docs, labels.where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, lake: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_classes(load_table(spark, lake, "documents"))
