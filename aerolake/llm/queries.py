@@ -6,10 +6,14 @@ digest of what its operator does to every row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import quality
+from aerolake.llm import language, quality
+from aerolake.llm.byte_bpe import Codec
+from aerolake.llm.fertility import fertility_rules
 from aerolake.llm.near_duplicates import near_duplicate_classes
 from aerolake.sources import load_table
 
@@ -30,3 +34,38 @@ def score_quality(spark: SparkSession, lake: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, lake: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_classes(load_table(spark, lake, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, lake: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, each as a digest.
+
+    ``vocabulary`` is a .tiktoken file; by default the multilingual one in the folder that TOKENIZER_DIR names.
+    """
+    codec = Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = load_table(spark, lake, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    decoded = encoded.withColumn("decoded", codec.decode(F.col("ids")))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def identify_languages(spark: SparkSession, lake: str) -> DataFrame:
+    """The language of every document, learnt from the documents that aren't held out."""
+    docs = load_table(spark, lake, "documents")
+    found = language.identify_language(docs, language.learn_languages(docs.where(~held_out())))
+    rows = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.sure")
+
+
+def tokenizer_fertility(spark: SparkSession, lake: str, vocabularies: str | None = None) -> DataFrame:
+    """Which documents pass the rules on word counts, repetition and tokenizer fertility.
+
+    ``vocabularies`` is the folder of the public vocabulary files; by default the one that TOKENIZER_DIR names.
+    """
+    measured = load_table(spark, lake, "documents").select("doc_id", fertility_rules(vocabularies or os.environ["TOKENIZER_DIR"]).alias("m")).select("doc_id", "m.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("in_band")).alias("kept"), "chars_per_token", "byte_share", "token_entropy", "script")

@@ -23,7 +23,6 @@ ALNUM = _alnum.astype(np.uint8)
 NON_SPACE = (~_space).astype(np.uint8)
 WORDS_AND_SYMBOLS = np.where(_alnum, 1, np.where(_space, 0, 2)).astype(np.uint8)
 
-_same = np.arange(256, dtype=np.uint8)
 _lower = np.where((_ascii >= 65) & (_ascii <= 90), _ascii + 32, _ascii).astype(np.uint8)
 
 _P = 0x9E3779B97F4A7C15 | 1
@@ -106,6 +105,20 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
         at = end
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the byte spans ``data[start:end]``; equal bytes have equal hashes wherever they stand."""
+    n = len(data)
+    up, down = _Tables.at_least(n + 1)
+    with np.errstate(over="ignore"):
+        values = data.astype(np.uint64)
+        values += np.uint64(1)
+        values *= up[:n]
+        total = np.empty(n + 1, dtype=np.uint64)
+        total[0] = 0
+        np.cumsum(values, out=total[1:])
+        return mix((total[end] - total[start]) * down[start])
+
+
 def words(s: Slice, classes: np.ndarray = ALNUM, lower: bool = True) -> Words:
     """Find and hash the words of a slice: runs of bytes of one non-zero class, within one row."""
     n = len(s.data)
@@ -121,15 +134,7 @@ def words(s: Slice, classes: np.ndarray = ALNUM, lower: bool = True) -> Words:
     start, end = cuts[:-1], cuts[1:]
     keep = kind[start] != 0
     start, end = start[keep], end[keep]
-    up, down = _Tables.at_least(n + 1)
-    with np.errstate(over="ignore"):
-        values = (_lower if lower else _same)[s.data].astype(np.uint64)
-        values += np.uint64(1)
-        values *= up[:n]
-        total = np.empty(n + 1, dtype=np.uint64)
-        total[0] = 0
-        np.cumsum(values, out=total[1:])
-        h = mix((total[end] - total[start]) * down[start])
+    h = hash_spans(_lower[s.data] if lower else s.data, start, end)
     return Words(h, np.searchsorted(s.offsets, start, side="right") - 1, start, end)
 
 
