@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import language, quality
 from aerolake.llm.byte_bpe import Codec
+from aerolake.llm.decontaminate import benchmark_matches
 from aerolake.llm.fertility import fertility_rules
 from aerolake.llm.near_duplicates import near_duplicate_classes
+from aerolake.llm.shuffle import shuffled
+from aerolake.llm.urls import judge_urls
 from aerolake.sources import load_table
 
 
@@ -69,3 +72,30 @@ def tokenizer_fertility(spark: SparkSession, lake: str, vocabularies: str | None
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return measured.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("in_band")).alias("kept"), "chars_per_token", "byte_share", "token_entropy", "script")
+
+
+def filter_urls(spark: SparkSession, lake: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule or score."""
+    pages = load_table(spark, lake, "pages").select("page_id", "url")
+    return judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def shard_documents(spark: SparkSession, lake: str) -> DataFrame:
+    """The shard and slot of every document after a full shuffle into eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffled(load_table(spark, lake, "documents"), shards=8).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, lake: str) -> DataFrame:
+    """Every benchmark item that a document contains, with its BM25 score and the overlap of question and answer."""
+    docs, benchmark = load_table(spark, lake, "documents"), load_table(spark, lake, "benchmark")
+    found = docs.select("doc_id", F.explode(benchmark_matches(docs, benchmark)).alias("m"))
+    return found.select("doc_id", F.col("m.item").alias("item_id"), "m.score", F.col("m.question").alias("question_overlap"), F.col("m.answer").alias("answer_overlap"))
