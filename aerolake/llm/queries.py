@@ -15,6 +15,8 @@ from aerolake.llm import language, quality
 from aerolake.llm.byte_bpe import Codec
 from aerolake.llm.decontaminate import benchmark_matches
 from aerolake.llm.fertility import fertility_rules
+from aerolake.llm.licenses import scan_licenses
+from aerolake.llm.line_dedup import remove_repeated_passages
 from aerolake.llm.near_duplicates import near_duplicate_classes
 from aerolake.llm.shuffle import shuffled
 from aerolake.llm.urls import judge_urls
@@ -99,3 +101,24 @@ def benchmark_leaks(spark: SparkSession, lake: str) -> DataFrame:
     docs, benchmark = load_table(spark, lake, "documents"), load_table(spark, lake, "benchmark")
     found = docs.select("doc_id", F.explode(benchmark_matches(docs, benchmark)).alias("m"))
     return found.select("doc_id", F.col("m.item").alias("item_id"), "m.score", F.col("m.question").alias("question_overlap"), F.col("m.answer").alias("answer_overlap"))
+
+
+def deduplicate_lines(spark: SparkSession, lake: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return remove_repeated_passages(load_table(spark, lake, "documents"))
+
+
+def find_licenses(spark: SparkSession, lake: str) -> DataFrame:
+    """The license notices of every document: where license names stand, and which templates a line matches."""
+    found = scan_licenses(load_table(spark, lake, "documents").select("doc_id", "text"))
+    x = F.col("licenses")
+    return found.select(
+        "doc_id",
+        x["n_words"].alias("n_words"),
+        F.size(x["places"]).cast("long").alias("n_base"),
+        F.array_min(x["places"]).alias("first_word"),
+        F.array_max(x["places"]).alias("last_word"),
+        F.array_join(x["phrase_labels"], ",").alias("base_labels"),
+        F.array_join(x["labels"], ",").alias("labels"),
+        x["score"].alias("score"),
+    )
