@@ -1,8 +1,8 @@
 """Near-duplicate documents by Order MinHash.
 
 A text is seen as its runs of five words, each labelled with how often it has
-occurred before.  A sketch is the hash of the two runs with the smallest random
-value, in the order in which they stand in the text, so equal sketches point to
+occurred before.  A sketch is the hash of the three runs with the smallest random
+values, in the order in which they stand in the text, so equal sketches point to
 texts that share runs in the same order.  Texts that share a sketch are compared
 by aligning their runs within a band around the diagonal.
 """
@@ -23,7 +23,9 @@ from aerolake.session import scratch_path
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-SKETCHES = 12
+SKETCHES = 16
+# Runs in a sketch.
+PICKED = 3
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -75,13 +77,15 @@ def _sketch(s: Slice) -> dict:
                 v = (g ^ _ODD[k + 1]) * _ODD[k + 20]
                 v ^= v >> np.uint64(32)
                 v *= _ODD[k + 40]
-                low = np.minimum.reduceat(v, begin)
-                is_low = v == np.repeat(low, n)
-                p1 = np.minimum.reduceat(np.where(is_low, where, len(g)), begin)
-                v[is_low] = _LAST
-                low = np.minimum.reduceat(v, begin)
-                p2 = np.minimum.reduceat(np.where(v == np.repeat(low, n), where, len(g)), begin)
-                out[:, k] = mix(g[np.minimum(p1, p2)] * _ODD[0] + g[np.maximum(p1, p2)] + np.uint64(k))
+                picked = []
+                for _ in range(PICKED):
+                    is_low = v == np.repeat(np.minimum.reduceat(v, begin), n)
+                    picked.append(np.minimum.reduceat(np.where(is_low, where, len(g)), begin))
+                    v[is_low] = _LAST
+                key = np.full(len(full), k, np.uint64)
+                for at in np.sort(picked, axis=0):
+                    key = mix(key * _ODD[0] + g[at])
+                out[:, k] = key
     return {"keys": pa.ListArray.from_arrays(pa.array(np.cumsum(ends), pa.int32()), pa.array(out.view(np.int64).ravel()))}
 
 
@@ -139,8 +143,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     Returns the documents (``doc_id``, ``digest`` of the text), and for each text that is similar
     to another one its ``digest`` and ``class``, the smallest digest of its group.
 
-    In each group of texts with one sketch, every text is compared with the group's first and last text
-    only, so a group of any size costs a number of comparisons in proportion.  Texts that differ from both
+    In each group of texts with one sketch, every text is compared with two of them only, so a group of any size costs
+    a number of comparisons in proportion.  One is the text that shares most sketches with others: where copies
+    were made of one text and then changed, it is the one that is closest to all.  Texts that are similar to neither
     go on to smaller groups, which share one more sketch, until no such group has two texts left.
     """
     sketch = text_function(_sketch, "keys array<bigint>")
@@ -148,35 +153,42 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     digest = F.md5(F.coalesce(F.col("text"), F.lit("")))
     members = _stored(docs.select("doc_id", digest.alias("digest"), sketch(F.col("text")).getField("keys").alias("keys")), "sketches")
     texts = members.where(F.size("keys") > 0).groupBy("digest").agg(F.first("keys").alias("keys"))
-    groups = texts.select("digest", "keys", F.posexplode("keys").alias("k", "key")).select("digest", "keys", F.array("k").alias("used"), "key")
-    edges, bodies, level = None, None, 1
+    groups = texts.select("digest", "keys", F.posexplode("keys").alias("k", "key"))
+    shared = groups.groupBy("key").count().where(F.col("count") > 1)
+    groups = _stored(groups.join(shared, "key"), "shared-sketches")
+    ties = groups.groupBy("digest").agg(F.sum("count").alias("ties"))
+    groups = groups.join(ties, "digest").select("digest", "keys", "ties", F.array("k").alias("used"), "key")
+    judged, bodies, level = None, None, 1
     while True:
-        ends = groups.groupBy("key").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where(F.col("first") < F.col("last"))
-        groups = _stored(groups.join(ends, "key"), "groups")
+        ends = groups.groupBy("key").agg(F.max(F.struct("ties", "digest"))["digest"].alias("first"), F.min("digest").alias("last"), F.count("*").alias("n"))
+        groups = _stored(groups.join(ends.where(F.col("n") > 1).drop("n"), "key"), "groups")
         if groups.isEmpty():
             break
         if bodies is None:
             wanted = groups.select("digest").distinct()
             bodies = docs.select(digest.alias("digest"), "text").join(wanted, "digest", "left_semi")
             bodies = _stored(bodies.groupBy("digest").agg(F.first("text").alias("text")), "texts")
-        pairs = groups.select("digest", F.explode(F.array("first", "last")).alias("other")).where(F.col("digest") != F.col("other")).distinct()
+        pairs = groups.select("digest", F.explode(F.array("first", "last")).alias("other")).where(F.col("digest") != F.col("other"))
+        pairs = pairs.select(F.least("digest", "other").alias("digest"), F.greatest("digest", "other").alias("other")).distinct()
+        if judged is not None:
+            pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
         pairs = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
-        judged = _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
-        found = judged.where(F.col("similarity") >= similarity).select(F.col("digest").alias("src"), F.col("other").alias("dst"))
-        edges = found if edges is None else edges.unionByName(found)
+        new = _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
+        judged = new if judged is None else judged.unionByName(new)
         alone = groups.where((F.col("digest") != F.col("first")) & (F.col("digest") != F.col("last")))
-        linked = found.select(F.col("src").alias("digest")).distinct()
+        linked = new.where(F.col("similarity") >= similarity).select(F.explode(F.array("digest", "other")).alias("digest")).distinct()
         alone = alone.join(linked, "digest", "left_anti").drop("first", "last")
         if level < SKETCHES:
-            more = alone.select("digest", "keys", "used", "key", F.posexplode("keys").alias("k", "next"))
+            more = alone.select("digest", "keys", "ties", "used", "key", F.posexplode("keys").alias("k", "next"))
             # Sketches are added in rising order, so each set of them makes one group.
-            groups = more.where(F.col("k") > F.element_at("used", -1)).select("digest", "keys", F.array_append("used", F.col("k")).alias("used"), F.xxhash64("key", "next").alias("key"))
+            groups = more.where(F.col("k") > F.element_at("used", -1)).select("digest", "keys", "ties", F.array_append("used", F.col("k")).alias("used"), F.xxhash64("key", "next").alias("key"))
         else:
             groups = alone
         level += 1
     members = members.select("doc_id", "digest")
-    if edges is None:
+    if judged is None:
         return members, members.select("digest", F.col("digest").alias("class")).limit(0)
+    edges = judged.where(F.col("similarity") >= similarity).select(F.col("digest").alias("src"), F.col("other").alias("dst"))
     return members, component_labels(edges).select(F.col("id").alias("digest"), F.col("label").alias("class"))
 
 
