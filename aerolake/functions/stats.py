@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude summed exactly; larger values fall back to a double mean.
-_EXACT_LIMIT = 1e11
-
 
 def mean_value(c: Column | str = "value") -> Column:
     """Plain arithmetic mean of the non-null values, null for an empty group.
@@ -15,10 +12,9 @@ def mean_value(c: Column | str = "value") -> Column:
     Readings carry at most six decimals, so the sum is taken exactly in
     DECIMAL(18, 6) and divided once: the result does not depend on how the
     rows were partitioned or in which order partial sums were merged.  A
-    group holding a value too large for that decimal uses ``avg`` instead.
+    group with a value that the decimal can't hold unchanged uses ``avg`` instead.
     """
     v = F.col(c) if isinstance(c, str) else c
-    exact = F.sum(v.try_cast("decimal(18,6)")).cast("double") / F.nullif(
-        F.count(v), F.lit(0)
-    )
-    return F.when(F.max(F.abs(v)) < _EXACT_LIMIT, exact).otherwise(F.avg(v))
+    d = v.try_cast("decimal(18,6)")
+    exact = F.sum(d).cast("double") / F.nullif(F.count(v), F.lit(0))
+    return F.when(F.bool_and(v.isNull() | v.eqNullSafe(d.cast("double"))), exact).otherwise(F.avg(v))

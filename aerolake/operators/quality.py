@@ -18,7 +18,7 @@ from aerolake.functions.dates import fetch_date_of_key, utc_date, utc_instant
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.operators.reports import local_date_between
 from aerolake.schema import DEFAULT_END, DEFAULT_START, MEASUREMENT_FIELDS, PM_PARAMETERS
-from aerolake.sources.measurements import MEASUREMENT_LINES_SQL, is_blank, parse_lines
+from aerolake.sources.measurements import MEASUREMENT_LINES_SQL, is_blank, is_json_object, parse_lines
 
 SENTINEL = -999.0
 
@@ -255,7 +255,7 @@ def split_bad_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_error_rate_by_object(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Lines and broken lines per listed file, files without lines included."""
-    broken = is_blank("line") | F.json_object_keys("line").isNull()
+    broken = ~is_json_object("line")
     per_file = lines.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(broken).alias("_b"),
@@ -277,7 +277,7 @@ def unknown_fields_by_day(lines: DataFrame) -> DataFrame:
     """Top-level keys outside the 13 known fields, per folder day."""
     keys = F.array_distinct(F.json_object_keys("line"))
     return (
-        lines.where(~is_blank("line"))
+        lines.where(is_json_object("line"))
         .select(fetch_date_of_key("object_key").alias("fetch_date"), F.explode(keys).alias("field"))
         .where(~F.col("field").isin(*KNOWN_FIELDS))
         .groupBy("fetch_date", "field")

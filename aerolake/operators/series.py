@@ -69,7 +69,9 @@ def time_buckets(
         F.greatest(F.lit(MIN_BUCKET_US), F.floor(F.col("_span") * target_rows / F.col("_n"))),
     ).cast("long")
     widths = stats.select(*keys, width.alias("_w"))
-    return df.join(widths, list(keys)).withColumn("_b", F.floor(micros / F.col("_w"))).drop("_w")
+    bucketed = df.join(widths, list(keys)).withColumn("_b", F.floor(micros / F.col("_w"))).drop("_w")
+    # The join leaves all rows of a key in one partition, and a window over (key, bucket) would stay there.
+    return bucketed.repartition(*keys, "_b")
 
 
 def previous_row(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_coordinates
 from aerolake.functions.stats import mean_value
 from aerolake.operators.daily import pm25_values
+from aerolake.operators.graph import component_labels
+from aerolake.session import work_dir
 
 KM_PER_DEGREE = 2 * math.pi * EARTH_RADIUS_KM / 360.0
 
@@ -85,32 +87,15 @@ def nearby_station_pairs(registry: DataFrame, max_km: float = 10.0) -> DataFrame
     )
 
 
-def connected_components(
-    spark: SparkSession, vertices: DataFrame, edges: DataFrame, max_iterations: int = 100
-) -> DataFrame:
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Labels are propagated along edges, one join and one aggregation per
-    round, until no label changes.  Each round's labels are checkpointed to
-    the session's checkpoint folder, so lineage stays short and a lost
-    executor recomputes at most one round.
+    A vertex without edges is its own label.
     """
-    from aerolake.session import work_dir
-
     work_dir(spark)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offers = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    labels = component_labels(edges)
+    return vertices.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def station_networks(spark: SparkSession, registry: DataFrame, max_km: float = 10.0) -> DataFrame:
@@ -141,7 +126,7 @@ def diurnal_profiles(d: DataFrame) -> DataFrame:
     return prof.where(complete)
 
 
-def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
+def _assign(df: DataFrame, centers: list[list[float]], with_distance: bool = False) -> DataFrame:
     dists = []
     for j, c in enumerate(centers):
         sq = None
@@ -149,7 +134,9 @@ def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
             term = F.pow(F.col(f"h{h}") - F.lit(float(c[h])), 2)
             sq = term if sq is None else sq + term
         dists.append(F.struct(sq.alias("d"), F.lit(j).alias("j")))
-    return df.withColumn("cluster", F.array_min(F.array(*dists))["j"])
+    best = F.array_min(F.array(*dists))
+    out = df.withColumn("cluster", best["j"])
+    return out.withColumn("_distance", best["d"]) if with_distance else out
 
 
 def station_profile_clusters(
@@ -175,10 +162,17 @@ def station_profile_clusters(
     model = KMeans(k=k_eff, seed=seed, maxIter=50, featuresCol="features").fit(feats)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(profiles, centers).select("location", "cluster", *[f"h{h}" for h in HOURS]).persist()
-    for _ in range(100):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(f"h{h}").alias(f"h{h}") for h in HOURS]).collect()
         for r in means:
             centers[r["cluster"]] = [r[f"h{h}"] for h in HOURS]
+        empty = sorted(set(range(k_eff)) - {r["cluster"] for r in means})
+        if empty:
+            # A cluster that lost all its stations starts again at those farthest from their centres.
+            far = _assign(assigned.drop("cluster"), centers, with_distance=True).orderBy(F.desc("_distance"), "location")
+            for j, r in zip(empty, far.limit(len(empty)).collect()):
+                if r["_distance"] > 0:
+                    centers[j] = [r[f"h{h}"] for h in HOURS]
         nxt = _assign(assigned.drop("cluster"), centers).persist()
         moved = nxt.join(assigned.select("location", F.col("cluster").alias("_old")), "location").where(
             F.col("cluster") != F.col("_old")

@@ -18,6 +18,7 @@ from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
 from aerolake.operators import daily, delivery, listing, models, pairs, quality, ranking, series, stations
 from aerolake.operators import reports as report_ops
+from aerolake.plans import catalog
 from aerolake.schema import PM10, PM25
 from aerolake.session import scratch_path, work_dir
 from aerolake.sources.measurements import parse_lines
@@ -396,3 +397,15 @@ def delivery_latency_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def country_daily_exceedance_share(spark: SparkSession, root: str) -> DataFrame:
     return delivery.country_daily_exceedance_share(deduped(spark, root))
+
+
+def sql_over_typed_view(
+    spark: SparkSession, lake: str, view: str = "measurements", statement: str | None = None
+) -> DataFrame:
+    """Run a SQL statement over all typed measurements, named ``view`` in this session.
+
+    Nested fields are reachable by path, such as ``date.local``.  Without a
+    statement, the PM2.5 report of the default window is selected.
+    """
+    catalog.register_view(read_measurements(spark, lake), view)
+    return spark.sql(statement) if statement else catalog.report_from_view(spark, view, parameters=("pm25",))

@@ -28,8 +28,23 @@ from aerolake.functions.dates import calendar_date
 from aerolake.schema import MEASUREMENT_FIELDS, WIRE_SCHEMA
 
 _BLANK = r"^[ \t\r\n]*$"
-# The wire fields plus the parser's flag column for records it could not fully read.
-_PARSE_SCHEMA = T.StructType([*WIRE_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
+# A line is parsed as the field ``r`` of a larger object, whose last field is only
+# reached if the line is one complete JSON value.
+_WRAPPED = T.StructType([T.StructField("r", WIRE_SCHEMA), T.StructField("ok", T.BooleanType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = tuple(f.name for f in WIRE_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+_NOT_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[^\s"n]'
+
+
+def _wrapped(line: Column) -> Column:
+    return F.concat(F.lit('{"r":'), line, F.lit(',"ok":true}'))
+
+
+def is_json_object(line: Column | str = "line") -> Column:
+    """True for a line that is exactly one valid JSON object."""
+    c = F.col(line) if isinstance(line, str) else line
+    ok = F.from_json(_wrapped(c), "ok boolean", _STRICT)["ok"]
+    return F.coalesce(ok & c.rlike(r"^\s*\{"), F.lit(False))
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -59,13 +74,20 @@ def parse_lines(
     parsed = lines.where(~is_blank(line_col)).select(
         *keep,
         F.col(line_col).alias("_line"),
-        F.inline(F.array(F.from_json(F.col(line_col), _PARSE_SCHEMA))),
+        F.inline(F.array(F.from_json(_wrapped(F.col(line_col)), _WRAPPED, _STRICT))),
     )
+    parsed = parsed.select(*keep, "_line", "r.*", (F.coalesce("ok", F.lit(False)) & F.col("r").isNotNull()).alias("_whole"))
     # The permissive parser keeps the fields read before a syntax error.  A
-    # line that is not one JSON object must give an all-null row, so flagged
-    # records (mistyped fields or broken syntax, both rare) are checked once
-    # more for being a well-formed object.
-    whole = F.col("_corrupt_record").isNull() | F.json_object_keys("_line").isNotNull()
+    # line that is not one JSON object must give an all-null row.
+    whole = F.col("_whole")
+
+    def field(name: str) -> Column:
+        if name not in _TEXT_FIELDS:
+            return F.col(name)
+        # The parser turns numbers and objects into text; on the few lines that may have one, the type is looked up.
+        value = F.try_variant_get(F.try_parse_json("_line"), f"$.{name}", "variant")
+        return F.when(~F.col("_line").rlike(_NOT_TEXT) | F.schema_of_variant(value).eqNullSafe("STRING"), F.col(name))
+
     d = F.col("date")
     cols = [
         F.when(
@@ -76,7 +98,7 @@ def parse_lines(
             ),
         ).alias("date")
         if name == "date"
-        else F.when(whole, F.col(name)).alias(name)
+        else F.when(whole, field(name)).alias(name)
         for name in MEASUREMENT_FIELDS
     ]
     extra = [
