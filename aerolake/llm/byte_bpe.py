@@ -24,7 +24,7 @@ from aerolake.llm.words import Slice, hash_spans
 # Halves stop at this many bytes; shorter ones are merged directly.
 LEAF_BYTES = 6
 # Distinct pieces whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 # Code points that the split pattern's \s matches.
 _SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

@@ -157,7 +157,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     shared = groups.groupBy("key").count().where(F.col("count") > 1)
     groups = _stored(groups.join(shared, "key"), "shared-sketches")
     ties = groups.groupBy("digest").agg(F.sum("count").alias("ties"))
-    groups = groups.join(ties, "digest").select("digest", "keys", "ties", F.array("k").alias("used"), "key")
+    groups = groups.join(ties, "digest").select("digest", "keys", "ties", "k", "key")
     judged, bodies, level = None, None, 1
     while True:
         ends = groups.groupBy("key").agg(F.max(F.struct("ties", "digest"))["digest"].alias("first"), F.min("digest").alias("last"), F.count("*").alias("n"))
@@ -178,12 +178,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         alone = groups.where((F.col("digest") != F.col("first")) & (F.col("digest") != F.col("last")))
         linked = new.where(F.col("similarity") >= similarity).select(F.explode(F.array("digest", "other")).alias("digest")).distinct()
         alone = alone.join(linked, "digest", "left_anti").drop("first", "last")
-        if level < SKETCHES:
-            more = alone.select("digest", "keys", "ties", "used", "key", F.posexplode("keys").alias("k", "next"))
-            # Sketches are added in rising order, so each set of them makes one group.
-            groups = more.where(F.col("k") > F.element_at("used", -1)).select("digest", "keys", "ties", F.array_append("used", F.col("k")).alias("used"), F.xxhash64("key", "next").alias("key"))
-        else:
-            groups = alone
+        # Each row goes on with the sketch that follows its own, so rows never multiply; at the end, groups only lose their two texts.
+        more = F.xxhash64("key", F.get("keys", (F.col("k") + level) % SKETCHES)) if level < SKETCHES else F.col("key")
+        groups = alone.withColumn("key", more)
         level += 1
     members = members.select("doc_id", "digest")
     if judged is None:
