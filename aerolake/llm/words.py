@@ -1,7 +1,7 @@
 """Vectorised word hashing over Arrow text columns.
 
 Text reaches Python tasks as Arrow columns.  The helpers here cut a column into
-slices of about a megabyte, so memory stays bounded whatever the batch size,
+slices of half a megabyte, so memory stays bounded whatever the batch size,
 and find and hash every word of a slice with a handful of numpy passes.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Byte classes of words: 0 separates, other values are runs of one kind.
 _ascii = np.arange(256)
