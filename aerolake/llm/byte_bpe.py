@@ -93,6 +93,13 @@ class Vocabulary:
         self.size, self.begin = size, np.cumsum(size) - size
         self.bytes = np.frombuffer(b"".join(self.token[r] for r in sorted(self.token)), np.uint8)
 
+    def decode(self, ids: np.ndarray, count: np.ndarray) -> pa.Array:
+        """The bytes of each row, which has ``count`` of the ids."""
+        size = self.size[ids]
+        ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(count))].astype(np.int32)
+        joined = self.bytes[spread(self.begin[ids], size)]
+        return pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(joined)])
+
     def _merge(self, text: bytes) -> tuple[int, ...]:
         """Join the neighbours with the lowest rank, leftmost first, until none can be joined."""
         parts = [text[i : i + 1] for i in range(len(text))]
@@ -224,22 +231,30 @@ class Codec:
             out = [pa.array([], pa.binary())]
             for at in range(0, len(column), 64):
                 part = column.slice(at, 64)
-                flat = part.flatten().to_numpy(zero_copy_only=False)
                 count = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                size = v.size[flat]
-                ends = np.append(0, np.cumsum(size))[np.append(0, np.cumsum(count))].astype(np.int32)
-                joined = v.bytes[spread(v.begin[flat], size)]
-                out.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(joined)]))
+                out.append(v.decode(part.flatten().to_numpy(zero_copy_only=False), count))
             return pa.concat_arrays(out)
 
         texts.__annotations__ = {"column": pa.Array, "return": pa.Array}
         return F.arrow_udf(texts, returnType="binary").asNondeterministic()(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of each whole text and the bytes they ``decoded`` to, in one pass through Python."""
+        lines = self._lines
+
+        def both(s: Slice) -> dict:
+            encoder = _encoder(lines.value)
+            flat, count = encoder.encode(s)
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(flat))
+            return {"ids": ids, "decoded": encoder.vocabulary.decode(flat, count)}
+
+        return text_function(both, "ids array<int>, decoded binary")(text)
+
 
 def add_tokens(docs: DataFrame, path: str) -> DataFrame:
     """Documents with ``token_ids`` and ``decoded``, the text that those ids give back.
 
     Columns that already have these names are replaced.
     """
-    codec = Codec(docs.sparkSession, path)
-    return docs.withColumn("token_ids", codec.encode(F.col("text"))).withColumn("decoded", codec.decode(F.col("token_ids")).cast("string"))
+    both = Codec(docs.sparkSession, path).round_trip(F.col("text"))
+    return docs.withColumn("token_ids", both).withColumns({"decoded": F.col("token_ids.decoded").cast("string"), "token_ids": F.col("token_ids.ids")})

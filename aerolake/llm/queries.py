@@ -47,8 +47,8 @@ def bpe_round_trip(spark: SparkSession, lake: str, vocabulary: str | None = None
     ``vocabulary`` is a .tiktoken file; by default the multilingual one in the folder that TOKENIZER_DIR names.
     """
     codec = Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = load_table(spark, lake, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", codec.decode(F.col("ids")))
+    both = load_table(spark, lake, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("both"))
+    decoded = both.select("doc_id", "both.ids", "both.decoded")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from aerolake.llm.words import Slice, slices
 
@@ -28,12 +28,10 @@ def text_function(fn: Callable[[Slice], dict], returns: str) -> Callable[[Column
         parts = []
         for s in slices(texts):
             made = fn(s)
-            parts.append(pa.StructArray.from_arrays([pa.array(made[f.name], type=f.type) for f in arrow], fields=list(arrow)))
+            columns = [m if isinstance(m := made[f.name], pa.Array) else pa.array(m, type=f.type) for f in arrow]
+            parts.append(pa.StructArray.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], fields=list(arrow)))
         return pa.concat_arrays(parts) if parts else pa.array([], type=arrow)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, returnType=_as_type(kind)).asNondeterministic()
+    return F.arrow_udf(run, returnType=kind).asNondeterministic()
 
-
-def _as_type(kind: StructType) -> DataType:
-    return kind
