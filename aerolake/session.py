@@ -31,11 +31,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
     This is ``spark.checkpoint.dir`` as the cluster sets it.  Only when the
-    session has none (a local test) is a fresh temporary folder created and
-    set as the session's checkpoint folder.
+    local session has none is a fresh temporary folder created and set as the
+    session's checkpoint folder; on a cluster, executors couldn't share it, so
+    a missing folder is an error there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="aerolake-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
