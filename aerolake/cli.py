@@ -6,6 +6,7 @@
     spark-submit aerolake/cli.py land-day --source <root> --raw <raw_root> --day 2020-01-19
     spark-submit aerolake/cli.py ingest-new --source <root> --raw <raw_root> --checkpoint <dir>
     spark-submit aerolake/cli.py pipeline --source <root> --lake <root> --database <db>
+    spark-submit aerolake/cli.py register --lake <root> --database <db>
 """
 
 from __future__ import annotations
@@ -45,6 +46,14 @@ def parser() -> argparse.ArgumentParser:
         if name == "ingest-new":
             s.add_argument("--checkpoint", required=True)
             s.add_argument("--max-files-per-trigger", type=int, default=None)
+    t = sub.add_parser("register", help="publish the raw zone and the reports that a lake already has as tables")
+    t.add_argument("--lake", required=True)
+    t.add_argument("--database", required=True)
+    for s in (t, sub.choices["pipeline"]):
+        s.add_argument("--sampling-ratio", type=float, default=1.0, help="share of raw lines read to infer the raw table's schema")
+        s.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore, so that they outlive this job")
+    for s in (r, sub.choices["pipeline"]):
+        s.add_argument("--num-files", type=int, default=1, help="Parquet files per report; 0 for one per task")
     for s in (r, sub.choices["backfill"], sub.choices["pipeline"]):
         s.add_argument("--start", type=_day, default=DEFAULT_START)
         s.add_argument("--end", type=_day, default=DEFAULT_END)
@@ -57,9 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     from aerolake.session import build_session
     from aerolake.streaming import jobs as streaming
 
-    spark = build_session(f"aerolake-{args.command}")
+    hive = {"spark.sql.catalogImplementation": "hive"} if getattr(args, "hive", False) else None
+    spark = build_session(f"aerolake-{args.command}", conf=hive)
     if args.command == "build-reports":
-        pipeline.build_reports(spark, args.raw, args.output_pm25, args.output_all_pm, args.start, args.end, args.mode)
+        pipeline.build_reports(
+            spark, args.raw, args.output_pm25, args.output_all_pm, args.start, args.end, args.mode, args.num_files or None
+        )
     elif args.command == "backfill":
         ingest.backfill(spark, args.source, args.raw, args.start, args.end)
     elif args.command == "land-day":
@@ -67,7 +79,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-new":
         streaming.ingest_new(spark, args.source, args.raw, args.checkpoint, args.max_files_per_trigger)
     elif args.command == "pipeline":
-        pipeline.run_pipeline(spark, args.source, args.lake, args.database, args.start, args.end, args.mode)
+        pipeline.run_pipeline(
+            spark, args.source, args.lake, args.database, args.start, args.end, args.mode, args.num_files or None,
+            args.sampling_ratio,
+        )
+    elif args.command == "register":
+        pipeline.register_lake(spark, args.lake, args.database, args.sampling_ratio)
     return 0
 
 

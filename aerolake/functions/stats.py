@@ -18,3 +18,20 @@ def mean_value(c: Column | str = "value") -> Column:
     d = v.try_cast("decimal(18,6)")
     exact = F.sum(d).cast("double") / F.nullif(F.count(v), F.lit(0))
     return F.when(F.bool_and(v.isNull() | v.eqNullSafe(d.cast("double"))), exact).otherwise(F.avg(v))
+
+
+def mean_parts(c: str = "value") -> list[Column]:
+    """Aggregates of a group from which :func:`mean_of_parts` gives the mean of several groups."""
+    v, d = F.col(c), F.col(c).try_cast("decimal(18,6)")
+    return [
+        F.count(v).alias("n_values"),
+        F.sum(d).alias("exact_sum"),
+        F.sum(v).alias("plain_sum"),
+        F.bool_and(v.isNull() | v.eqNullSafe(d.cast("double"))).alias("is_exact"),
+    ]
+
+
+def mean_of_parts() -> Column:
+    """What :func:`mean_value` would give over all rows of the groups that :func:`mean_parts` summed."""
+    n = F.nullif(F.sum("n_values"), F.lit(0))
+    return F.when(F.bool_and("is_exact"), F.sum("exact_sum").cast("double") / n).otherwise(F.sum("plain_sum") / n)

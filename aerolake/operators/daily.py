@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.dates import utc_date, utc_hour_start
 from aerolake.functions.geo import valid_coordinates
-from aerolake.functions.stats import mean_value
+from aerolake.functions.stats import mean_of_parts, mean_parts, mean_value
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.schema import DEFAULT_END, DEFAULT_START, PM25, PPM, UGM3, UGM3_ASCII
 
@@ -238,7 +238,8 @@ def pm25_daily_aqi(d: DataFrame) -> DataFrame:
         .groupBy("location", "local_date")
         .agg(mean_value("value").alias("_mean"))
     )
-    c = F.floor(F.col("_mean") * 10) / 10
+    tenths = F.col("_mean") * 10
+    c = F.when(tenths < 0, F.ceil(tenths)).otherwise(F.floor(tenths)) / 10
     aqi = None
     for c_lo, c_hi, i_lo, i_hi in AQI_BREAKPOINTS:
         expr = F.round((i_hi - i_lo) / (c_hi - c_lo) * (F.col("concentration") - c_lo) + i_lo)
@@ -281,11 +282,15 @@ def rollup_city_country_world(d: DataFrame, start: dt.date = DEFAULT_START, end:
 
 
 def cube_country_parameter_day(d: DataFrame) -> DataFrame:
-    """Counts and means for every subset of (country, parameter, local_date)."""
-    rows = with_values(d).where(F.col("local_date").isNotNull())
-    g = rows.cube("country", "parameter", "local_date").agg(
-        F.count("value").alias("n_values"),
-        mean_value("value").alias("avg_value"),
+    """Counts and means for every subset of (country, parameter, local_date).
+
+    Readings are summed at the finest level first, so the cube copies sums, not readings.
+    """
+    keys = ("country", "parameter", "local_date")
+    finest = with_values(d).where(F.col("local_date").isNotNull()).groupBy(*keys).agg(*mean_parts("value"))
+    g = finest.cube(*keys).agg(
+        F.sum("n_values").alias("n_values"),
+        mean_of_parts().alias("avg_value"),
         F.grouping("country").cast("boolean").alias("all_country"),
         F.grouping("parameter").cast("boolean").alias("all_parameter"),
         F.grouping("local_date").cast("boolean").alias("all_dates"),
@@ -374,7 +379,7 @@ SELECT a.country, a.city, a.local_date, a.avg_value, b.avg_value AS prev_avg, a.
 FROM c a LEFT JOIN c b ON a.country IS NOT DISTINCT FROM b.country AND a.city IS NOT DISTINCT FROM b.city
   AND b.local_date = a.local_date - 1""",
         "pm25_daily_aqi": f"""{D},
-c AS (SELECT location, local_date, floor({mean} * 10) / 10 AS c FROM d
+c AS (SELECT location, local_date, trunc({mean} * 10) / 10 + 0.0 AS c FROM d
       WHERE {pm} AND unit = 'µg/m³' AND local_date IS NOT NULL GROUP BY 1, 2),
 a AS (SELECT location, local_date, c, CASE {aqi} ELSE 500 END AS aqi FROM c WHERE c >= 0)
 SELECT location, local_date, c AS concentration, aqi, CASE {cat} ELSE 'hazardous' END AS category FROM a""",

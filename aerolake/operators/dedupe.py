@@ -76,7 +76,7 @@ def duplicate_measurement_audit(lines: DataFrame) -> DataFrame:
     rows = keyed_rows(lines)
     audit = rows.groupBy(*MEASUREMENT_KEY).agg(
         F.count(F.lit(1)).alias("n_copies"),
-        F.count_distinct("line").alias("_texts"),
+        F.count_distinct(F.sha2("line", 256)).alias("_texts"),
         F.count_distinct("value").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.dates import utc_hour_start
@@ -17,29 +17,20 @@ EVAL_START = dt.date(2020, 1, 26)
 EVAL_END = dt.date(2020, 1, 31)
 
 
-def _city_eq(a: DataFrame, b: DataFrame):
-    return a["country"].eqNullSafe(b["_c"]) & a["city"].eqNullSafe(b["_t"])
+def forecast_features(d: DataFrame) -> DataFrame:
+    """City days whose previous day has a mean (``prev_avg``), with the mean of all the
+    city's earlier days (``city_mean``); neither uses the day itself or a later one.
 
-
-def forecast_features(d: DataFrame, train_end: dt.date = TRAIN_END) -> DataFrame:
-    """City days with the previous day's mean (``prev_avg``) and the city's mean over
-    the training days (``city_mean``), both known before the day itself."""
-    daily = city_daily_pm25(d)
-    prev = daily.select(
-        F.col("country").alias("_c"), F.col("city").alias("_t"),
-        F.date_add("local_date", 1).alias("_d"), F.col("avg_value").alias("prev_avg"),
-    )
-    clim = (
-        daily.where(F.col("local_date") <= F.lit(train_end))
-        .groupBy("country", "city")
-        .agg(F.avg("avg_value").alias("city_mean"))
-        .select(F.col("country").alias("_c"), F.col("city").alias("_t"), "city_mean")
-    )
-    with_prev = daily.join(prev, _city_eq(daily, prev) & (daily["local_date"] == prev["_d"]), "inner").drop(
-        "_c", "_t", "_d"
+    The window orders one row per city and day.
+    """
+    days = Window.partitionBy("country", "city").orderBy("local_date")
+    follows = F.lag("local_date").over(days) == F.date_sub("local_date", 1)
+    return (
+        city_daily_pm25(d)
+        .withColumn("prev_avg", F.when(follows, F.lag("avg_value").over(days)))
+        .withColumn("city_mean", F.avg("avg_value").over(days.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("prev_avg").isNotNull())
     )
-    feats = with_prev.join(clim, _city_eq(with_prev, clim), "left").drop("_c", "_t")
-    return feats.withColumn("city_mean", F.coalesce("city_mean", "prev_avg"))
 
 
 def city_pm25_next_day_forecast(
@@ -51,15 +42,15 @@ def city_pm25_next_day_forecast(
 ) -> DataFrame:
     """Forecast each evaluated city day's mean PM2.5 from the day before.
 
-    A Spark ML linear regression on (previous day's mean, city's training
-    mean) is trained on days up to ``train_end``; it blends persistence with
+    A Spark ML linear regression on (previous day's mean, mean of the city's
+    earlier days) is trained on days up to ``train_end``; it blends persistence with
     the city's usual level.  Predictions are clipped at zero.  With
     ``model_path`` the fitted model is saved.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    feats = forecast_features(d, train_end)
+    feats = forecast_features(d)
     vec = VectorAssembler(inputCols=["prev_avg", "city_mean"], outputCol="features")
     train = vec.transform(feats.where(F.col("local_date") <= F.lit(train_end)))
     model = LinearRegression(featuresCol="features", labelCol="avg_value", regParam=0.0).fit(train)
@@ -78,7 +69,7 @@ def city_pm25_next_day_forecast(
 
 def _latest_source_type(d: DataFrame) -> DataFrame:
     return d.groupBy("location").agg(
-        F.max_by(F.struct("sourceType", "latitude", "longitude"), "utc_ts").alias("_s")
+        F.max_by(F.struct("sourceType", "latitude", "longitude"), F.struct("utc_ts", "parameter")).alias("_s")
     ).select("location", "_s.*")
 
 
@@ -89,12 +80,12 @@ def colocated_sensor_calibration(
 
     Each community station is paired with the nearest government station
     within ``max_km`` (by latest coordinates).  Their hourly means of
-    ``parameter`` at the same UTC hour form the training pairs; the
-    per-station least-squares fit ``reference = intercept + slope * sensor``
-    is closed-form from grouped moments.  Returned per calibrated station:
-    the reference, pairs, slope, intercept, r², and the mean absolute and
-    root-mean-square error against the reference before and after
-    correction (least squares never has a larger RMSE than no correction).
+    ``parameter`` at the same UTC hour form pairs.  Three hours out of four
+    are for training: the per-station least-squares fit ``reference = intercept +
+    slope * sensor`` is closed-form from grouped moments.  Returned per
+    calibrated station: the reference, training pairs, slope, intercept, r²,
+    and the mean absolute and root-mean-square error against the reference
+    before and after correction, on the hours that weren't used for training (null without any).
     """
     st = _latest_source_type(d)
     pairs = nearby_station_pairs(st, max_km)
@@ -120,9 +111,9 @@ def colocated_sensor_calibration(
     hourly = hourly.groupBy("location", utc_hour_start("utc_ts").alias("hour")).agg(mean_value("value").alias("v"))
     x = hourly.join(links, "location")
     y = hourly.select(F.col("location").alias("reference"), "hour", F.col("v").alias("ref_v"))
-    obs = x.join(y, ["reference", "hour"])
+    obs = x.join(y, ["reference", "hour"]).withColumn("held_out", F.hour("hour") % 4 == 3)
     fit = (
-        obs.groupBy("location", "reference")
+        obs.where(~F.col("held_out")).groupBy("location", "reference")
         .agg(
             F.count(F.lit(1)).alias("n_pairs"),
             F.covar_pop("v", "ref_v").alias("_cxy"),
@@ -130,8 +121,6 @@ def colocated_sensor_calibration(
             F.var_pop("ref_v").alias("_vy"),
             F.avg("v").alias("_mx"),
             F.avg("ref_v").alias("_my"),
-            F.avg(F.abs(F.col("ref_v") - F.col("v"))).alias("mae_raw"),
-            F.sqrt(F.avg(F.pow(F.col("ref_v") - F.col("v"), 2))).alias("rmse_raw"),
         )
         .where((F.col("n_pairs") >= min_pairs) & (F.col("_vx") > 0))
     )
@@ -140,11 +129,14 @@ def colocated_sensor_calibration(
         "location", "reference", "n_pairs", slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
-        "mae_raw",
-        "rmse_raw",
     )
+    raw = F.col("ref_v") - F.col("v")
     resid = F.col("ref_v") - (F.col("intercept") + F.col("slope") * F.col("v"))
-    after = obs.join(coef.select("location", "slope", "intercept"), "location").groupBy("location").agg(
-        F.avg(F.abs(resid)).alias("mae_calibrated"), F.sqrt(F.avg(F.pow(resid, 2))).alias("rmse_calibrated")
+    tested = obs.where("held_out").join(coef.select("location", "slope", "intercept"), "location")
+    errors = tested.groupBy("location").agg(
+        F.avg(F.abs(raw)).alias("mae_raw"),
+        F.sqrt(F.avg(F.pow(raw, 2))).alias("rmse_raw"),
+        F.avg(F.abs(resid)).alias("mae_calibrated"),
+        F.sqrt(F.avg(F.pow(resid, 2))).alias("rmse_calibrated"),
     )
-    return coef.join(after, "location")
+    return coef.join(errors, "location", "left")

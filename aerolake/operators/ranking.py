@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.stats import mean_value
 from aerolake.operators.daily import in_window, pm25_values
-from aerolake.schema import DEFAULT_END, DEFAULT_START
+from aerolake.schema import DEFAULT_END, DEFAULT_START, PM25
 
 QUANTILES = (("p50", "0.5"), ("p90", "0.9"), ("p98", "0.98"))
 
@@ -54,12 +55,16 @@ def country_pm25_rank(d: DataFrame, start: dt.date = DEFAULT_START, end: dt.date
 
 
 def station_rank_within_country(d: DataFrame) -> DataFrame:
-    """Stations ranked inside their (latest) country by mean PM2.5, with percent rank."""
-    per = pm25_values(d).groupBy("location").agg(
-        F.max_by("country", "utc_ts").alias("country"),
-        mean_value("value").alias("avg_value"),
-        F.count("value").alias("n_values"),
-    )
+    """Stations ranked inside their country by mean PM2.5, with percent rank.
+
+    A station's country is that of its latest reading of any pollutant.
+    """
+    pm25 = F.when(F.col("parameter") == PM25, F.col("value"))
+    per = d.groupBy("location").agg(
+        F.max_by("country", F.struct("utc_ts", "parameter")).alias("country"),
+        mean_value(pm25).alias("avg_value"),
+        F.count(pm25).alias("n_values"),
+    ).where(F.col("n_values") > 0)
     w = Window.partitionBy("country").orderBy(F.desc("avg_value"))
     return per.where(F.col("country").isNotNull()).select(
         "country",
@@ -83,7 +88,24 @@ def nearest_rank_quantiles(rows: DataFrame, key: str, quantiles=QUANTILES, bins:
 
     The q-quantile is the smallest value with at least ceil(q * n) values at
     or below it; the rank target is computed in decimal arithmetic, so
-    0.98 * 50 is 49.  The search has two levels, so no key's values are
+    0.98 * 50 is 49.
+    """
+    return values_at_ranks(rows, key, {name: F.ceil(F.lit(Decimal(q)) * F.col("_n")) for name, q in quantiles}, bins)
+
+
+def medians(rows: DataFrame, keys: Sequence[str], bins: int = 4096) -> DataFrame:
+    """The exact ``median`` of ``value`` per ``keys``: the middle value, or the mean of the two middle ones."""
+    half = F.floor(F.col("_n") / 2)
+    middle = {"low": F.col("_n") - half, "high": half + 1}
+    found = values_at_ranks(rows.select(F.struct(*keys).alias("keys"), "value"), "keys", middle, bins)
+    return found.select("keys.*", ((F.col("low") + F.col("high")) / 2).alias("median"))
+
+
+def values_at_ranks(rows: DataFrame, key: str, ranks: dict[str, Column], bins: int = 4096) -> DataFrame:
+    """Per ``key``, the number of values and, for each of ``ranks``, the value at that rank in ascending order.
+
+    A rank is an expression of ``_n``, the key's number of values, and starts
+    at 1.  The search has two levels, so no key's values are
     ever ordered in one task: values are counted per (key, value), spread
     over ``bins`` equal-width bins between the key's minimum and maximum,
     a running count over the bins finds the bin holding each target rank,
@@ -108,7 +130,7 @@ def nearest_rank_quantiles(rows: DataFrame, key: str, quantiles=QUANTILES, bins:
         key, "_bin", "_n", hi_rank.alias("_hi_rank"), (hi_rank - F.col("_bc")).alias("_lo_rank")
     )
     wanted = F.array(
-        *[F.struct(F.lit(name).alias("q"), F.ceil(F.lit(Decimal(q)) * F.col("_n")).alias("t")) for name, q in quantiles]
+        *[F.struct(F.lit(name).alias("q"), rank.cast("long").alias("t")) for name, rank in ranks.items()]
     )
     targets = (
         cum_bins.select(key, "_bin", "_n", "_lo_rank", "_hi_rank", F.explode(wanted).alias("_w"))
@@ -128,7 +150,7 @@ def nearest_rank_quantiles(rows: DataFrame, key: str, quantiles=QUANTILES, bins:
     )
     return picked.groupBy(key).agg(
         F.first("_n").cast("long").alias("n_values"),
-        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name, _ in quantiles],
+        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in ranks],
     )
 
 
@@ -175,8 +197,9 @@ c AS (SELECT country, {mean} AS avg_value, count(value) AS n_values, count(DISTI
       FROM d WHERE {pm} AND {win} AND country IS NOT NULL GROUP BY 1)
 SELECT *, CAST(rank() OVER (ORDER BY avg_value DESC) AS INTEGER) AS rank FROM c""",
         "station_rank_within_country": f"""{D},
-s AS (SELECT location, arg_max(country, utc_ts) AS country, {mean} AS avg_value, count(value) AS n_values
-      FROM d WHERE {pm} GROUP BY 1)
+l AS (SELECT location, list(country ORDER BY utc_ts DESC, parameter DESC)[1] AS country FROM d GROUP BY 1),
+s AS (SELECT location, any_value(l.country) AS country, {mean} AS avg_value, count(value) AS n_values
+      FROM d JOIN l USING (location) WHERE {pm} GROUP BY 1)
 SELECT country, location, avg_value, n_values,
        CAST(rank() OVER (PARTITION BY country ORDER BY avg_value DESC) AS INTEGER) AS rank,
        percent_rank() OVER (PARTITION BY country ORDER BY avg_value DESC) AS pct_rank

@@ -6,11 +6,11 @@ station can hold a tenth of the feed, and a window partitioned by station
 alone would put all of it in one task.  Per-reading operations therefore
 partition by station *and* time bucket:
 
-* :func:`previous_row` orders readings inside (station, UTC hour) buckets and
-  takes the last reading of the preceding non-empty bucket from a per-bucket
-  summary, so the largest task is one station-hour;
-* :func:`station_rolling_24h_average` partitions by (station, UTC day) and
-  copies each day's rows into the next day's partition as look-back rows.
+* :func:`time_buckets` gives a station narrower buckets the more readings it has;
+* :func:`previous_row` orders readings inside a bucket and takes the last reading
+  of the preceding non-empty bucket from a per-bucket summary;
+* :func:`trailing_window_stats` takes running sums inside a bucket and adds the
+  totals of the buckets before it.
 
 Operations over hourly or daily aggregates (uptime runs, gap filling,
 streaks) order at most one row per station-hour, which stays small.
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from aerolake.functions.dates import utc_hour_start
 from aerolake.functions.stats import mean_value
 from aerolake.operators.daily import city_daily_pm25, daily_station_average, pm25_values, with_values
+from aerolake.operators.ranking import medians
 from aerolake.schema import PM10, PM25, UGM3
 
+# The columns that identify a reading, and its value.
+READING = ("location", "parameter", "utc_ts", "value")
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
 
@@ -130,41 +133,47 @@ def trailing_window_stats(
     probe at ts - width; prefix sums over (keys) in time order are taken
     inside per-key time buckets and completed with the totals of earlier
     buckets (a window over one row per key and bucket).  The window is the
-    row's prefix minus its probe's.  Sums are exact in DECIMAL(38, 6).
+    row's prefix minus its probe's.  Sums are exact for values with up to six
+    decimals; what a value has beyond DECIMAL(38, 6) is summed apart, as a double.
     """
     micros = F.unix_micros(F.col(ts))
-    v = F.col(value).try_cast("decimal(38,6)")
+    v = F.coalesce(F.col(value).try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    rest = F.col(value) - v.cast("double")
     rows = df.select(*keys, F.col(ts).alias("_at"), micros.alias("_t"), F.lit(0).alias("_kind"), v.alias("_v"),
-                     F.lit(1).cast("long").alias("_c"), F.col(value).alias("_value"))
+                     rest.alias("_r"), F.lit(1).cast("long").alias("_c"), F.col(value).alias("_value"))
     probes = df.select(*keys, F.col(ts).alias("_at"), (micros - width_us).alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(0).cast("decimal(38,6)").alias("_v"), F.lit(0).cast("long").alias("_c"),
+                       F.lit(0).cast("decimal(28,6)").alias("_v"), F.lit(0.0).alias("_r"), F.lit(0).cast("long").alias("_c"),
                        F.lit(None).cast(df.schema[value].dataType).alias("_value"))
     events = time_buckets(
         rows.unionByName(probes).withColumn("_ts", F.timestamp_micros("_t")), keys, "_ts", target_rows
     )
-    totals = events.groupBy(*keys, "_b").agg(F.sum("_v").alias("_bv"), F.sum("_c").alias("_bc"))
+    totals = events.groupBy(*keys, "_b").agg(
+        F.sum("_v").alias("_bv"), F.sum("_r").alias("_br"), F.sum("_c").alias("_bc")
+    )
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, "_b",
         F.coalesce(F.sum("_bv").over(before), F.lit(0).cast("decimal(38,6)")).alias("_cv"),
+        F.coalesce(F.sum("_br").over(before), F.lit(0.0)).alias("_cr"),
         F.coalesce(F.sum("_bc").over(before), F.lit(0).cast("long")).alias("_cc"),
     )
     upto = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     prefix = events.join(carry, [*keys, "_b"]).select(
         *keys, "_at", "_kind", "_value",
         (F.col("_cv") + F.sum("_v").over(upto)).alias("_sv"),
+        (F.col("_cr") + F.sum("_r").over(upto)).alias("_sr"),
         (F.col("_cc") + F.sum("_c").over(upto)).alias("_sc"),
     )
     at_row = prefix.where(F.col("_kind") == 0).drop("_kind")
     at_probe = prefix.where(F.col("_kind") == 1).select(
-        *keys, "_at", F.col("_sv").alias("_pv"), F.col("_sc").alias("_pc")
+        *keys, "_at", F.col("_sv").alias("_pv"), F.col("_sr").alias("_pr"), F.col("_sc").alias("_pc")
     )
     out = at_row.join(at_probe, [*keys, "_at"])
     return out.select(
         *keys,
         F.col("_at").alias(ts),
         F.col("_value").alias(value),
-        (F.col("_sv") - F.col("_pv")).alias("window_sum"),
+        ((F.col("_sv") - F.col("_pv")).cast("double") + (F.col("_sr") - F.col("_pr"))).alias("window_sum"),
         (F.col("_sc") - F.col("_pc")).alias("window_count"),
     )
 
@@ -182,7 +191,7 @@ def station_rolling_24h_average(d: DataFrame, parameters: Sequence[str] = (PM25,
         *keys,
         "utc_ts",
         "value",
-        (F.col("window_sum").cast("double") / F.col("window_count")).alias("avg_24h"),
+        (F.col("window_sum") / F.col("window_count")).alias("avg_24h"),
         F.col("window_count").alias("n_24h"),
     )
 
@@ -300,16 +309,17 @@ def station_trend_slope(d: DataFrame, min_days: int = 3, origin: dt.date = TREND
 def outlier_flags_mad(d: DataFrame, k: float = 5.0) -> DataFrame:
     """Readings more than ``k`` median absolute deviations from their station's median.
 
-    Medians are Spark's exact ``median`` aggregate, which merges partial
-    value counts map-side.  Per-station statistics are joined back without
-    a pre-count; adaptive execution broadcasts them when small and splits
-    the partition of a skewed station otherwise.
+    Medians come from value counts (:func:`aerolake.operators.ranking.medians`), so
+    no task holds all values of a station.  They are joined back without a
+    pre-count; adaptive execution broadcasts them when small and splits the
+    partition of a skewed station otherwise.
     """
     rows = with_values(d).select("location", "parameter", "utc_ts", "value")
     keys = ["location", "parameter"]
-    med = rows.groupBy(*keys).agg(F.median("value").alias("median"))
-    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(F.median("_dev").alias("mad"))
+    dev = rows.join(medians(rows, keys), keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    # The join leaves all rows of a station in one partition, and counting its values would stay there.
+    dev = dev.repartition(*keys, "_dev")
+    mad = medians(dev.select(*keys, F.col("_dev").alias("value")), keys).withColumnRenamed("median", "mad")
     flagged = dev.join(mad, keys).where((F.col("mad") > 0) & (F.col("_dev") > k * F.col("mad")))
     return flagged.select("location", "parameter", "utc_ts", "value", "median", "mad")
 

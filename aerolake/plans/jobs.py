@@ -42,13 +42,14 @@ def deduped(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_ops.dedupe_measurements(lines(spark, root), objects(spark, root))
 
 
-def deduped_stored(spark: SparkSession, root: str) -> DataFrame:
+def deduped_stored(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """The deduplicated measurements written once to the session's checkpoint
     folder, for jobs whose plans read them more than once (self-joins,
     boundary stitching, repeated statistics): the lines are parsed and
-    deduplicated once, and a lost executor recomputes nothing upstream."""
+    deduplicated once, and a lost executor recomputes nothing upstream.  Only
+    ``columns`` are stored, if any are named."""
     work_dir(spark)
-    return deduped(spark, root).checkpoint()
+    return deduped(spark, root).select(*columns or "*").checkpoint()
 
 
 # --- reader and reports -----------------------------------------------------
@@ -299,15 +300,15 @@ def pm25_from_pm10_model(spark: SparkSession, root: str, model_path: str | None
 
 
 def station_rolling_24h_average(spark: SparkSession, root: str) -> DataFrame:
-    return series.station_rolling_24h_average(deduped_stored(spark, root))
+    return series.station_rolling_24h_average(deduped_stored(spark, root, *series.READING))
 
 
 def station_data_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return series.station_data_gaps(deduped_stored(spark, root))
+    return series.station_data_gaps(deduped_stored(spark, root, *series.READING))
 
 
 def pm25_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return series.pm25_spikes(deduped_stored(spark, root))
+    return series.pm25_spikes(deduped_stored(spark, root, *series.READING))
 
 
 def station_uptime_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -327,12 +328,12 @@ def station_trend_slope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlier_flags_mad(spark: SparkSession, root: str) -> DataFrame:
-    return series.outlier_flags_mad(deduped_stored(spark, root))
+    return series.outlier_flags_mad(deduped_stored(spark, root, *series.READING))
 
 
 def station_attribute_history(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
     """The attribute history; with ``history_path`` it is also (re)written there."""
-    history = series.station_attribute_history(deduped_stored(spark, root))
+    history = series.station_attribute_history(deduped_stored(spark, root, *series.READING[:3], *series.ATTRIBUTES))
     if history_path is not None:
         series.write_history(history, history_path)
         return spark.read.parquet(history_path)

@@ -50,19 +50,39 @@ def run_pipeline(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
     mode: str = "errorifexists",
+    num_files: int | None = 1,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Land the window's day folders, publish the raw table, build both
     reports and publish them; returns the ``global_all_pm`` table.
 
     Steps run in order and the first failure stops the run.  Layout under
     ``lake_root``: ``raw/`` (fetch_date partitions), ``report/pm25`` and
-    ``report/all_pm``.
+    ``report/all_pm``.  ``num_files`` is the number of files per report
+    (None: one per task), ``sampling_ratio`` the share of raw lines from which the raw table's schema is inferred.
     """
-    lake = lake_root.rstrip("/")
-    raw = f"{lake}/raw"
-    pm25_path, all_pm_path = f"{lake}/report/pm25", f"{lake}/report/all_pm"
+    raw, pm25_path, all_pm_path = lake_folders(lake_root)
     ingest.backfill(spark, source_root, raw, start, end)
-    catalog.register_json_table(spark, database, catalog.RAW_TABLE, raw)
-    build_reports(spark, raw, pm25_path, all_pm_path, start, end, mode)
+    catalog.register_json_table(spark, database, catalog.RAW_TABLE, raw, sampling_ratio=sampling_ratio)
+    build_reports(spark, raw, pm25_path, all_pm_path, start, end, mode, num_files)
+    return register_reports(spark, lake_root, database)
+
+
+def lake_folders(lake_root: str) -> tuple[str, str, str]:
+    """The folders of the raw zone, the PM2.5 report and the all-PM report."""
+    lake = lake_root.rstrip("/")
+    return f"{lake}/raw", f"{lake}/report/pm25", f"{lake}/report/all_pm"
+
+
+def register_reports(spark: SparkSession, lake_root: str, database: str) -> DataFrame:
+    """Publish both reports as tables; returns the ``global_all_pm`` table."""
+    _, pm25_path, all_pm_path = lake_folders(lake_root)
     catalog.register_parquet_table(spark, database, catalog.PM25_TABLE, pm25_path)
     return catalog.register_parquet_table(spark, database, catalog.ALL_PM_TABLE, all_pm_path)
+
+
+def register_lake(spark: SparkSession, lake_root: str, database: str, sampling_ratio: float = 1.0) -> None:
+    """Publish the raw zone and the reports that a lake already has, without rebuilding anything."""
+    raw, _, _ = lake_folders(lake_root)
+    catalog.register_json_table(spark, database, catalog.RAW_TABLE, raw, sampling_ratio=sampling_ratio)
+    register_reports(spark, lake_root, database)

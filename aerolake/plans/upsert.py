@@ -62,9 +62,7 @@ def merge_day(spark: SparkSession, lines: DataFrame, objects: DataFrame, table_p
     new = day_rows(lines, objects, day).checkpoint()
     merged = new
     if path_exists(spark, table_path):
-        dates = new.select(PARTITION).distinct()
-        old = spark.read.parquet(table_path).join(F.broadcast(dates), PARTITION, "left_semi")
-        merged = _best(old.unionByName(new))
+        merged = _best(read_dates(spark, table_path, new).unionByName(new))
     (
         merged.checkpoint()
         .write.mode("overwrite")
@@ -74,6 +72,15 @@ def merge_day(spark: SparkSession, lines: DataFrame, objects: DataFrame, table_p
     )
 
 
+def read_dates(spark: SparkSession, table_path: str, new: DataFrame) -> DataFrame:
+    """The table's rows of the UTC dates that occur in ``new``.
+
+    The dates, at most one per calendar day, enter the plan as literals, so no other partition is listed or read.
+    """
+    days = [r.day for r in new.select(F.unix_date(PARTITION).alias("day")).distinct().collect()]
+    return spark.read.parquet(table_path).where(F.col(PARTITION).isin(*[F.date_from_unix_date(F.lit(d)) for d in days]))
+
+
 def upsert_days(
     spark: SparkSession, lines: DataFrame, objects: DataFrame, table_path: str, days: list[dt.date]
 ) -> DataFrame:

@@ -7,12 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of instants, adaptive execution
-# (partition coalescing, skew-join splitting, runtime broadcast), and no UI.
+# (partition coalescing, skew-join splitting, runtime broadcast), streaming
+# state on disk rather than in executor memory, and no UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
