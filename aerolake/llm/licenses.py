@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.places import row_place
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.session import scratch_path
 
@@ -80,7 +81,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     lookup = spark.createDataFrame(prefixes, "template int, label string, own array<string>, need int, i int, word string")
     rare = F.array(*map(F.lit, sorted({p[5] for p in prefixes})))
 
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), whole.alias("t"))
+    rows = docs.select(row_place(docs).alias("place"), whole.alias("t"))
     lines = rows.where(F.arrays_overlap(words(F.col("t")), rare)).select("place", F.posexplode(F.split("t", "\n")).alias("line", "t"))
     ordered = F.array_intersect(F.array(*map(F.lit, order)), words(F.col("t")))
     tokens = lines.select("place", "line", ordered.alias("has")).select("place", "line", "has", F.posexplode("has").alias("j", "word"))
@@ -96,7 +97,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     found = spark.read.parquet(path)
 
     # A row's own columns stand aside in a struct, so their names can't clash with these.
-    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("place"), words(whole).alias("w"))
+    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), row_place(docs).alias("place"), words(whole).alias("w"))
     row = row.join(broadcast_if_small(found), "place", "left")
     w, last = F.col("w"), F.size("w") - 1
     lead = F.when(F.get(w, F.lit(0)) == "", 1).otherwise(0)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.places import row_place
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.session import scratch_path
 
@@ -42,25 +43,28 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def repeated_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
     """The chunks to remove from each row of ``docs``.
 
-    Returns ``place``, the row's ``monotonically_increasing_id``, and ``chunks``, an array of structs of the first and
+    Returns ``place``, the row's :func:`row_place`, and ``chunks``, an array of structs of the first and
     last line (counted from 0).  The first of equal chunks isn't listed.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.col(text).alias("text"))
+    rows = docs.select(row_place(docs).alias("place"), docs[text].alias("text"))
     hashes = F.transform(text_lines(F.col("text")), lambda x: F.xxhash64(F.trim(x, F.lit(_WHITE))))
     after = F.slice("h", 2, F.greatest(F.size("h") - 1, F.lit(0)))
     # The last line has no neighbour and so no hash.
     rolling = F.zip_with("h", after, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
     pairs = _stored(rows.select("place", hashes.alias("h")).select("place", rolling.alias("rolling")), "line-hashes")
     pairs = pairs.select("place", F.posexplode("rolling").alias("line", "hash")).where(F.col("hash").isNotNull())
-    again = _stored(pairs.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated-hashes")
-    found = _stored(pairs.join(broadcast_if_small(again, SENT_HASHES), "hash", "left_semi"), "repeated-lines")
+    again = _stored(pairs.groupBy("hash").count().where(F.col("count") > 1), "repeated-hashes")
+    found = _stored(pairs.join(broadcast_if_small(again, SENT_HASHES), "hash"), "repeated-lines")
 
-    # Runs of repeated pairs are passages; a pair's hash decides whether a chunk ends between its lines.
+    # Runs of repeated pairs are passages; a pair's hash decides whether a chunk ends between its lines.  A chunk also ends
+    # at a pair that is rarer than the one beside it: there the passage ends in some other text.
     run = Window.partitionBy("place").orderBy("line")
-    cut = (F.col("line") != F.lag("line").over(run) + 1) | F.lag("line").over(run).isNull()
+    before = F.when(F.lag("line").over(run) == F.col("line") - 1, F.lag("count").over(run))
+    after = F.when(F.lead("line").over(run) == F.col("line") + 1, F.lead("count").over(run))
+    ends = (F.pmod("hash", F.lit(CHUNK_LINES)) == 0) | (F.col("count") < F.greatest("before", "after", F.lit(0)))
     spans = (
-        found.select("place", "line", "hash", F.when(cut, 1).otherwise(0).alias("new"))
-        .select("place", "line", F.sum("new").over(run).alias("passage"), (F.pmod("hash", F.lit(CHUNK_LINES)) == 0).alias("ends"))
+        found.select("place", "line", "hash", "count", before.alias("before"), after.alias("after"))
+        .select("place", "line", F.sum(F.col("before").isNull().cast("int")).over(run).alias("passage"), ends.alias("ends"))
         .groupBy("place", "passage")
         .agg(F.min("line").alias("first"), (F.max("line") + 1).alias("last"), F.sort_array(F.collect_list(F.when(F.col("ends"), F.col("line")))).alias("ends"))
     )
@@ -96,6 +100,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
     chunks = F.col("_removed.chunks")
     kept = F.filter(lines, lambda line, i: ~F.exists(chunks, lambda c: (i >= c["first"]) & (i <= c["last"])))
     removed = broadcast_if_small(copies).select(F.struct("place", "chunks").alias("_removed"))
-    marked = docs.withColumn(name, F.monotonically_increasing_id()).join(removed, F.col(name) == F.col("_removed.place"), "left")
+    marked = docs.withColumn(name, row_place(docs)).join(removed, F.col(name) == F.col("_removed.place"), "left")
     new_text = F.when(F.col("_removed").isNull(), docs[text]).otherwise(joined(kept))
     return marked.select(*[new_text.alias(c) if c == text else docs[c] for c in docs.columns])

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.places import row_place
 from aerolake.session import scratch_path
 
 BUCKET_BYTES = 24 << 20
@@ -27,15 +28,16 @@ def shuffle_into_shards(records: DataFrame, path: str, shards: int = 8, seed: in
     total = records.agg(F.sum(size)).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
     fields = [F.col(f"`{c}`").alias(n) for c, n in zip(records.columns, names)]
-    place = F.monotonically_increasing_id()
-    scattered = records.select(*fields, place.alias("place")).withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(buckets)))
-    counts = records.select(place.alias("place")).groupBy(F.pmod(F.xxhash64(F.lit(seed), "place"), F.lit(buckets)).alias("bucket")).count()
+    place = row_place(records)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), place), F.lit(buckets)).alias("bucket")
+    scattered = records.select(*fields, place["file"].alias("file"), place["row"].alias("row"), bucket)
+    counts = records.select(bucket).groupBy("bucket").count()
     # One small row for each bucket.
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("bucket", F.coalesce(before, F.lit(0)).alias("start"))
 
     def deal(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("place")
+        bucket = bucket.sort_by([("file", "ascending"), ("row", "ascending")])
         order = np.arange(len(bucket))
         np.random.default_rng([seed, bucket.column("bucket")[0].as_py()]).shuffle(order)
         at = bucket.column("start")[0].as_py() + np.arange(len(bucket))

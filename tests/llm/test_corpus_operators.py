@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,31 @@ def test_shared_passage_stays_in_the_first_text_only(spark, tmp_path):
     assert prose(12) in got[1] and prose(13) in got[1]
 
 
+def test_passage_is_cut_where_it_ends_in_another_text(spark, tmp_path):
+    lines = [f"{prose(500 + i, 8)}\n" for i in range(40)]
+    texts = ["".join(lines[:k]) + prose(600 + k, 8) + "\n" + "".join(lines[k + 1 :]) for k in range(3, 40, 6)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/d")
+    left = "".join(r.text for r in remove_repeated_passages(spark.read.parquet(f"{tmp_path}/d")).collect())
+    assert all(left.count(line) == 1 for line in lines)
+    assert all(prose(600 + k, 8) in left for k in range(3, 40, 6))
+
+
+@pytest.mark.parametrize("name", ["lines", "licenses"])
+def test_rows_are_known_again_when_files_are_split_anew(spark, tmp_path, name):
+    texts = [prose(i // 2) + "\n" + ("released under the mit license" if i % 3 else "no notice") for i in range(40)]
+    pq.write_table(pa.table({"doc_id": range(40), "text": texts}), f"{tmp_path}/d.parquet", row_group_size=4)
+    docs = spark.read.parquet(f"{tmp_path}/d.parquet")
+    find = {"lines": remove_repeated_passages, "licenses": scan_licenses}[name]
+    expected = sorted(find(docs).collect())
+    later = find(docs)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert later.rdd.getNumPartitions() > 1
+        assert sorted(later.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark):
     base = prose(20, 300).split(" ")
     near = [" ".join(base[: 40 + 9 * i] + ["changed"] + base[41 + 9 * i :]) for i in range(12)]
