@@ -143,10 +143,12 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     Returns the documents (``doc_id``, ``digest`` of the text), and for each text that is similar
     to another one its ``digest`` and ``class``, the smallest digest of its group.
 
-    In each group of texts with one sketch, every text is compared with two of them only, so a group of any size costs
-    a number of comparisons in proportion.  One is the text that shares most sketches with others: where copies
-    were made of one text and then changed, it is the one that is closest to all.  Texts that are similar to neither
-    go on to smaller groups, which share one more sketch, until no such group has two texts left.
+    In each group of texts with one sketch, texts are compared with two of them only, so a group of any size costs
+    a number of comparisons in proportion.  One is the hub, which shares most sketches with others: where copies
+    were made of one text and then changed, it is the one that is closest to all.  The other is the open text that shares fewest.
+    Texts that are similar to the hub are settled, the others stay open.  While a group has open texts, all its texts but those
+    two go on to smaller groups, which share one more sketch; there, open texts meet settled ones too.
+    A pair close to the threshold can be missed in a large group that has no text close to all others.
     """
     sketch = text_function(_sketch, "keys array<bigint>")
     compare = F.arrow_udf(_compare, returnType="double").asNondeterministic()
@@ -157,30 +159,34 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     shared = groups.groupBy("key").count().where(F.col("count") > 1)
     groups = _stored(groups.join(shared, "key"), "shared-sketches")
     ties = groups.groupBy("digest").agg(F.sum("count").alias("ties"))
-    groups = groups.join(ties, "digest").select("digest", "keys", "ties", "k", "key")
+    groups = groups.join(ties, "digest").select("digest", "keys", "ties", "k", "key", F.lit(True).alias("open"))
     judged, bodies, level = None, None, 1
     while True:
-        ends = groups.groupBy("key").agg(F.max(F.struct("ties", "digest"))["digest"].alias("first"), F.min("digest").alias("last"), F.count("*").alias("n"))
-        groups = _stored(groups.join(ends.where(F.col("n") > 1).drop("n"), "key"), "groups")
+        hub = F.max(F.struct(~F.col("open"), "ties", "digest"))["digest"]
+        far = F.min(F.when(F.col("open"), F.struct("ties", "digest")))["digest"]
+        ends = groups.groupBy("key").agg(hub.alias("hub"), far.alias("far"), F.count("*").alias("n"))
+        groups = _stored(groups.join(ends.where((F.col("n") > 1) & F.col("far").isNotNull()).drop("n"), "key"), "groups")
         if groups.isEmpty():
             break
         if bodies is None:
             wanted = groups.select("digest").distinct()
             bodies = docs.select(digest.alias("digest"), "text").join(wanted, "digest", "left_semi")
             bodies = _stored(bodies.groupBy("digest").agg(F.first("text").alias("text")), "texts")
-        pairs = groups.select("digest", F.explode(F.array("first", "last")).alias("other")).where(F.col("digest") != F.col("other"))
+        pairs = groups.select("digest", F.explode(F.array("far", F.when(F.col("open"), F.col("hub")))).alias("other")).where(F.col("digest") != F.col("other"))
         pairs = pairs.select(F.least("digest", "other").alias("digest"), F.greatest("digest", "other").alias("other")).distinct()
         if judged is not None:
             pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
         pairs = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
         new = _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
         judged = new if judged is None else judged.unionByName(new)
-        alone = groups.where((F.col("digest") != F.col("first")) & (F.col("digest") != F.col("last")))
-        linked = new.where(F.col("similarity") >= similarity).select(F.explode(F.array("digest", "other")).alias("digest")).distinct()
-        alone = alone.join(linked, "digest", "left_anti").drop("first", "last")
+        links = judged.where(F.col("similarity") >= similarity)
+        links = links.select("digest", F.col("other").alias("hub")).unionByName(links.select(F.col("other").alias("digest"), F.col("digest").alias("hub")))
+        rest = groups.where((F.col("digest") != F.col("hub")) & (F.col("digest") != F.col("far")))
+        rest = rest.join(links.withColumn("near", F.lit(True)), ["digest", "hub"], "left")
+        rest = rest.withColumn("open", F.col("open") & F.col("near").isNull()).drop("hub", "far", "near")
         # Each row goes on with the sketch that follows its own, so rows never multiply; at the end, groups only lose their two texts.
         more = F.xxhash64("key", F.get("keys", (F.col("k") + level) % SKETCHES)) if level < SKETCHES else F.col("key")
-        groups = alone.withColumn("key", more)
+        groups = rest.withColumn("key", more)
         level += 1
     members = members.select("doc_id", "digest")
     if judged is None:

@@ -14,7 +14,7 @@ from aerolake.llm.fertility import keep_in_band
 from aerolake.llm.language import UNKNOWN, identify_language, learn_languages
 from aerolake.llm.licenses import scan_licenses
 from aerolake.llm.line_dedup import joined, remove_repeated_passages, text_lines
-from aerolake.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, near_duplicate_classes
+from aerolake.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, labelled_runs, near_duplicate_classes
 from aerolake.llm.quality import keep_good_documents
 from aerolake.llm.shuffle import shuffled
 from aerolake.llm.urls import host_and_path, judge_urls, matching_rule
@@ -131,6 +131,21 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert all(got[i].class_id == i for i in range(13, len(rows)))
 
 
+@pytest.mark.xfail(reason="pairs close to the threshold can be missed in a large group that has no text close to all others")
+def test_no_link_within_a_family_is_lost(spark):
+    r = np.random.default_rng(7)
+    base, texts = prose(50, 300).split(" "), []
+    for i in range(120):
+        copy = list(base)
+        for at in r.integers(0, 300, 3 + i % 6):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    runs = [labelled_runs(next(slices(pa.array([t]))))[0] for t in texts]
+    got = {x.doc_id: x.class_id for x in near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    lost = [(i, j) for j in range(120) for i in range(j) if aligned_similarity(runs[i], runs[j]) >= 0.8 and got[i] != got[j]]
+    assert not lost
+
+
 def test_aligned_similarity():
     a = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(a, a) == 1
