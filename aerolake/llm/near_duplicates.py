@@ -4,7 +4,8 @@ A text is seen as its runs of five words, each labelled with how often it has
 occurred before.  A sketch is the hash of the three runs with the smallest random
 values, in the order in which they stand in the text, so equal sketches point to
 texts that share runs in the same order.  Texts that share a sketch are compared
-by aligning their runs within a band around the diagonal.
+by aligning their runs within a band around the diagonal.  Similar texts that no sketch
+brought together are found by an exact join on their rarest runs.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.udf import text_function
 from aerolake.llm.words import Slice, grams, mix, slices, words
 from aerolake.operators.graph import component_labels
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.session import scratch_path
 
 RUN_WORDS = 5
@@ -26,6 +28,11 @@ SIMILARITY = 0.8
 SKETCHES = 16
 # Runs in a sketch.
 PICKED = 3
+# Common runs are known from one in so many texts.  They come last in the order of runs, which changes the work but not the result.
+SAMPLED = 16
+MOST_COMMON_RUNS = 1 << 20
+# Texts with one run are dealt out in parts of this size.
+PART_TEXTS = 1000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -61,12 +68,15 @@ def labelled_runs(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     return g, row
 
 
-def _sketch(s: Slice) -> dict:
-    g, row = labelled_runs(s)
-    n = np.bincount(row, minlength=s.rows)
+def _lists(values: np.ndarray, size: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(values.view(np.int64)))
+
+
+def _sketch(g: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    n = np.bincount(row, minlength=rows)
     full = np.flatnonzero(n)
-    ends = np.zeros(s.rows + 1, np.int64)
-    ends[full + 1] = SKETCHES
+    size = np.zeros(rows, np.int64)
+    size[full] = SKETCHES
     out = np.zeros((len(full), SKETCHES), np.uint64)
     if len(full):
         n = n[full]
@@ -86,7 +96,19 @@ def _sketch(s: Slice) -> dict:
                 for at in np.sort(picked, axis=0):
                     key = mix(key * _ODD[0] + g[at])
                 out[:, k] = key
-    return {"keys": pa.ListArray.from_arrays(pa.array(np.cumsum(ends), pa.int32()), pa.array(out.view(np.int64).ravel()))}
+    return _lists(out.ravel(), size)
+
+
+def _rarest(g: np.ndarray, row: np.ndarray, rows: int, common: np.ndarray, similarity: float) -> pa.Array:
+    """The first runs of each row, common ones last: so many that two similar texts share one of them at least."""
+    is_common = np.isin(g, common)
+    run = (g >> np.uint64(1)) | (is_common.astype(np.uint64) << np.uint64(63))
+    order = np.lexsort((run, row))
+    n = np.bincount(row, minlength=rows)
+    size = np.where(n > 0, n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1, 0)
+    size = np.minimum(size, n)
+    rank = np.arange(len(g)) - np.repeat(np.cumsum(n) - n, n)
+    return _lists(run[order][rank < np.repeat(size, n)], size)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -137,6 +159,59 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _common_runs(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the runs that occur most often in a sample of the texts."""
+    runs = text_function(lambda s: {"runs": _lists((x := labelled_runs(s))[0], np.bincount(x[1], minlength=s.rows))}, "runs array<bigint>")
+    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text").distinct()
+    counts = sample.select(F.explode(runs(F.col("text")).getField("runs")).alias("run")).groupBy("run").count().where(F.col("count") > 1)
+    counts = _stored(counts, "common-runs")
+    least, total = 2, 0
+    for r in counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
+        total += r.n
+        if total > MOST_COMMON_RUNS:
+            least = r["count"] + 1
+            break
+    return np.sort(counts.where(F.col("count") >= least).select("run").toArrow().column("run").to_numpy().view(np.uint64))
+
+
+def _bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``digest`` and ``text`` of the distinct texts whose digest is in ``wanted``."""
+    found = docs.select(_digest().alias("digest"), "text").join(wanted, "digest", "left_semi")
+    return _stored(found.groupBy("digest").agg(F.first("text").alias("text")), "texts")
+
+
+def _digest() -> Column:
+    return F.md5(F.coalesce(F.col("text"), F.lit("")))
+
+
+def _compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``pairs`` (``digest``, ``other``) with their ``similarity``."""
+    compare = F.arrow_udf(_compare, returnType="double").asNondeterministic()
+    pairs = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
+    return _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
+
+
+def _pairs_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of ``texts`` (``digest``, ``class``, ``n`` runs, the ``rare`` ones) of different classes that share enough rare runs to be similar."""
+    runs = texts.select("digest", "class", "n", F.explode("rare").alias("run"))
+    of = F.xxhash64("class")
+    shared = runs.groupBy("run").agg(F.min(of).alias("a"), F.max(of).alias("b")).where(F.col("a") != F.col("b")).select("run")
+    runs = _stored(runs.join(broadcast_if_small(_stored(shared, "shared-runs")), "run"), "runs-between-classes")
+    # Of two texts of different classes, one at least is outside the class that has most texts with the run.
+    main = runs.groupBy("run", "class").count().groupBy("run").agg(F.max(F.struct("count", "class"))["class"].alias("main"), F.sum("count").alias("size"))
+    runs = runs.join(main, "run").withColumn("parts", F.ceil(F.col("size") / PART_TEXTS).cast("int"))
+    one = runs.where(F.col("class") != F.col("main")).select("run", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("digest", "n").alias("a"), F.col("class").alias("a_class"))
+    two = runs.select("run", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int").alias("part"), F.struct("digest", "n").alias("b"), F.col("class").alias("b_class"), "main")
+    a, b = F.col("a.n"), F.col("b.n")
+    once = (F.col("b_class") == F.col("main")) | (F.col("a.digest") < F.col("b.digest"))
+    pairs = one.join(two, ["run", "part"]).where((F.col("a_class") != F.col("b_class")) & once & (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9))
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    # Runs that aren't among the rare ones of both can add so many at most.
+    others = F.ceil(similarity * F.greatest(a, b) - 1e-9) - 1
+    enough = F.col("count") + others >= similarity / (1 + similarity) * (a + b) - 1e-9
+    return pairs.where(enough).select(F.col("a.digest").alias("digest"), F.col("b.digest").alias("other"))
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Group the distinct texts of ``docs`` (``doc_id``, ``text``) that are near duplicates of each other.
 
@@ -148,12 +223,16 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     were made of one text and then changed, it is the one that is closest to all.  The other is the open text that shares fewest.
     Texts that are similar to the hub are settled, the others stay open.  While a group has open texts, all its texts but those
     two go on to smaller groups, which share one more sketch; there, open texts meet settled ones too.
-    A pair close to the threshold can be missed in a large group that has no text close to all others.
+    Links that this leaves out between the classes found are added by an exact join, so no similar texts are in different classes.
     """
-    sketch = text_function(_sketch, "keys array<bigint>")
-    compare = F.arrow_udf(_compare, returnType="double").asNondeterministic()
-    digest = F.md5(F.coalesce(F.col("text"), F.lit("")))
-    members = _stored(docs.select("doc_id", digest.alias("digest"), sketch(F.col("text")).getField("keys").alias("keys")), "sketches")
+    common = docs.sparkSession.sparkContext.broadcast(_common_runs(docs))
+
+    def sign(s: Slice) -> dict:
+        g, row = labelled_runs(s)
+        return {"keys": _sketch(g, row, s.rows), "rare": _rarest(g, row, s.rows, common.value, similarity), "n": np.bincount(row, minlength=s.rows)}
+
+    signed = docs.select("doc_id", _digest().alias("digest"), text_function(sign, "keys array<bigint>, rare array<bigint>, n int")(F.col("text")).alias("s"))
+    members = _stored(signed.select("doc_id", "digest", "s.*"), "sketches")
     texts = members.where(F.size("keys") > 0).groupBy("digest").agg(F.first("keys").alias("keys"))
     groups = texts.select("digest", "keys", F.posexplode("keys").alias("k", "key"))
     shared = groups.groupBy("key").count().where(F.col("count") > 1)
@@ -169,15 +248,12 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         if groups.isEmpty():
             break
         if bodies is None:
-            wanted = groups.select("digest").distinct()
-            bodies = docs.select(digest.alias("digest"), "text").join(wanted, "digest", "left_semi")
-            bodies = _stored(bodies.groupBy("digest").agg(F.first("text").alias("text")), "texts")
+            bodies = _bodies(docs, groups.select("digest").distinct())
         pairs = groups.select("digest", F.explode(F.array("far", F.when(F.col("open"), F.col("hub")))).alias("other")).where(F.col("digest") != F.col("other"))
         pairs = pairs.select(F.least("digest", "other").alias("digest"), F.greatest("digest", "other").alias("other")).distinct()
         if judged is not None:
             pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
-        pairs = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
-        new = _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
+        new = _compared(pairs, bodies)
         judged = new if judged is None else judged.unionByName(new)
         links = judged.where(F.col("similarity") >= similarity)
         links = links.select("digest", F.col("other").alias("hub")).unionByName(links.select(F.col("other").alias("digest"), F.col("digest").alias("hub")))
@@ -188,11 +264,28 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         more = F.xxhash64("key", F.get("keys", (F.col("k") + level) % SKETCHES)) if level < SKETCHES else F.col("key")
         groups = rest.withColumn("key", more)
         level += 1
+    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
     members = members.select("doc_id", "digest")
     if judged is None:
-        return members, members.select("digest", F.col("digest").alias("class")).limit(0)
-    edges = judged.where(F.col("similarity") >= similarity).select(F.col("digest").alias("src"), F.col("other").alias("dst"))
-    return members, component_labels(edges).select(F.col("id").alias("digest"), F.col("label").alias("class"))
+        classes = members.select("digest", F.col("digest").alias("class")).limit(0)
+    else:
+        edges = judged.where(F.col("similarity") >= similarity).select(F.col("digest").alias("src"), F.col("other").alias("dst"))
+        classes = component_labels(edges).select(F.col("id").alias("digest"), F.col("label").alias("class"))
+    own = F.coalesce("class", "digest").alias("class")
+    pairs = _pairs_between_classes(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), similarity)
+    if judged is not None:
+        pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
+    pairs = _stored(pairs, "pairs-between-classes")
+    if pairs.isEmpty():
+        return members, classes
+    ends = pairs.select("digest").unionByName(pairs.select(F.col("other").alias("digest"))).distinct()
+    links = _compared(pairs, _bodies(docs, ends)).where(F.col("similarity") >= similarity)
+    # Classes with a link become one, single texts included.
+    ends = ends.join(classes, "digest", "left").select("digest", own)
+    links = links.join(ends.withColumnRenamed("class", "src"), "digest").join(ends.select(F.col("digest").alias("other"), F.col("class").alias("dst")), "other")
+    merged = component_labels(links.select("src", "dst")).select(F.col("id").alias("class"), F.col("label").alias("whole"))
+    all_classes = classes.unionByName(merged.select(F.col("class").alias("digest"), "class")).distinct()
+    return members, all_classes.join(merged, "class", "left").select("digest", F.coalesce("whole", "class").alias("class"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

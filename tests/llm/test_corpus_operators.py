@@ -131,7 +131,6 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert all(got[i].class_id == i for i in range(13, len(rows)))
 
 
-@pytest.mark.xfail(reason="pairs close to the threshold can be missed in a large group that has no text close to all others")
 def test_no_link_within_a_family_is_lost(spark):
     r = np.random.default_rng(7)
     base, texts = prose(50, 300).split(" "), []
