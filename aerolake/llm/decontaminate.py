@@ -3,7 +3,8 @@
 The index is built over the test items, and every passage of every document is a query.
 An item's score is the share of its BM25 weight that the passage contains.  Items are kept in
 blocks with the largest weight of each term; blocks that can't reach the threshold are never opened.
-Items found are verified by the word pairs of their question and answer.
+Items found are verified by the word pairs of their question and answer.  Short items are found by their exact
+sequence of words instead.  In scripts without spaces, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from aerolake.llm.words import Slice, Words, grams, slices, words
 SCORE = 0.6
 # Share of the word pairs of the question, and of the answer, that a passage must have.
 OVERLAP = 0.6
-# Shorter items are left out: their words stand together in clean texts too.
+# Items of fewer words must stand in a text word for word: most of their words stand together in clean texts too.
 LEAST_WORDS = 8
 BLOCK_ITEMS = 8
 # Items are indexed in parts of this many bytes, each of which fits in a task.
@@ -52,28 +53,40 @@ class Index(NamedTuple):
     common: np.ndarray  # most that common terms add to an item, for each block
 
 
+class ShortItems(NamedTuple):
+    """Items of one number of words, by the hash of their word sequence."""
+
+    size: int
+    hashes: np.ndarray  # sorted
+    keys: list[list[object]]  # of the items with each hash
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's last sentence is its answer; an item of one sentence is both."""
-    parts = re.split(r"(?<=[.!?])\s+", text.strip())
+    parts = re.split(r"(?<=[.!?])\s+|(?<=[。！？])\s*(?=\w)", text.strip())
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, text)
 
 
 def _hashes(text: str) -> np.ndarray:
-    return next((words(s).hash for s in slices(pa.array([text]))), np.zeros(0, np.uint64))
+    return next((words(s, by_script=True).hash for s in slices(pa.array([text]))), np.zeros(0, np.uint64))
 
 
 def _pairs(h: np.ndarray) -> np.ndarray:
     return np.unique(grams(h, np.zeros(len(h), np.int64), 2)[0] if len(h) > 1 else h)
 
 
-def build_indexes(items: list[tuple[object, str]]) -> list[Index]:
-    """One index for the items of each length class, so that short items meet short passages."""
+def build_indexes(items: list[tuple[object, str]]) -> tuple[list[Index], list[ShortItems]]:
+    """One index for the items of each length class, so that short items meet short passages; and the items that are too short for passages."""
     classes: dict[int, list[tuple[object, str, np.ndarray]]] = {}
+    short: dict[int, dict[int, list[object]]] = {}
     for key, text in items:
         h = _hashes(text or "")
         if len(h) >= LEAST_WORDS:
             classes.setdefault(max(64, 1 << (len(h) - 1).bit_length()), []).append((key, text, h))
-    return [_build(stride, rows) for stride, rows in sorted(classes.items())]
+        elif len(h):
+            short.setdefault(len(h), {}).setdefault(int(grams(h, np.zeros(len(h), np.int64), len(h))[0][0]), []).append(key)
+    exact = [ShortItems(size, np.array(sorted(keys), np.uint64), [keys[x] for x in sorted(keys)]) for size, keys in sorted(short.items())]
+    return [_build(stride, rows) for stride, rows in sorted(classes.items())], exact
 
 
 def _build(stride: int, rows: list[tuple[object, str, np.ndarray]]) -> Index:
@@ -156,10 +169,20 @@ def _search(w: Words, first_word: np.ndarray, index: Index) -> list[tuple[int, i
     return out
 
 
+def _search_short(w: Words, items: ShortItems) -> list[tuple[int, int]]:
+    """Row and place in ``items.hashes`` of every word sequence found in a slice."""
+    g, first = grams(w.hash, w.row, items.size)
+    at = np.searchsorted(items.hashes, g)
+    at[at == len(items.hashes)] = 0
+    hit = np.flatnonzero(items.hashes[at] == g)
+    return [divmod(x, len(items.hashes)) for x in np.unique(w.row[first[hit]] * len(items.hashes) + at[hit]).tolist()]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "item_id") -> Column:
     """For each whole text, the items of ``benchmark`` (``key``, ``text``) that it contains.
 
     A list of structs with ``item``, ``score``, ``question`` and ``answer``; empty for clean, empty and null texts.
+    Items of fewer than :data:`LEAST_WORDS` words must stand there word for word; items without any word are never found.
     Items without a key count too.  A benchmark of any size is searched part by part.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col(key).alias("k"), F.col("text").alias("t"))
@@ -172,14 +195,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
         shared = docs.sparkSession.sparkContext.broadcast(build_indexes([(r.k, r.t) for r in own.toLocalIterator()]))
 
         def search(s: Slice, shared=shared) -> dict:
-            w = words(s)
+            w = words(s, by_script=True)
             first = np.searchsorted(w.row, np.arange(s.rows))
             rows: list[dict] = [{} for _ in range(s.rows)]
-            for n, index in enumerate(shared.value):
+            indexes, short = shared.value
+            for n, index in enumerate(indexes):
                 for r, i, *values in _search(w, first, index):
                     if (n, i) not in rows[r] or rows[r][n, i]["score"] < values[0]:
                         rows[r][n, i] = {"item": index.items[i].key} | dict(zip(("score", "question", "answer"), values))
-            return {"m": [list(x.values()) for x in rows]}
+            found = [list(x.values()) for x in rows]
+            for items in short:
+                for r, i in _search_short(w, items):
+                    found[r] += [{"item": key, "score": 1.0, "question": 1.0, "answer": 1.0} for key in items.keys[i]]
+            return {"m": found}
 
         found.append(text_function(search, fields)(F.col(text)).getField("m"))
     return F.concat(*found)

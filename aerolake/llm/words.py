@@ -7,6 +7,8 @@ and find and hash every word of a slice with a handful of numpy passes.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +27,11 @@ WORDS_AND_SYMBOLS = np.where(_alnum, 1, np.where(_space, 0, 2)).astype(np.uint8)
 
 _lower = np.where((_ascii >= 65) & (_ascii <= 90), _ascii + 32, _ascii).astype(np.uint8)
 
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, and those of Chinese and Japanese.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
+_SEPARATES, _IN_WORD, _ALONE, _NOT_YET_KNOWN = range(4)
+_kinds = np.full(1 << 21, _NOT_YET_KNOWN, np.uint8)
+
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INV = pow(_P, -1, 1 << 64)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
@@ -119,17 +126,47 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
         return mix((total[end] - total[start]) * down[start])
 
 
-def words(s: Slice, classes: np.ndarray = ALNUM, lower: bool = True) -> Words:
-    """Find and hash the words of a slice: runs of bytes of one non-zero class, within one row."""
+def _kind_of(code: int) -> int:
+    category = unicodedata.category(chr(code)) if code <= sys.maxunicode else "Cn"
+    if category[0] in "PZ" or category in ("Cc", "Cf"):
+        return _SEPARATES
+    return _ALONE if any(a <= code <= b for a, b in _UNSPACED) else _IN_WORD
+
+
+def _by_script(data: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Set the class of punctuation beyond ASCII to 0; returns where characters that are words of their own begin and end."""
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for k in range(1, 4):
+        code = np.where(size > k, code << 6 | data[np.minimum(at + k, len(data) - 1)] & 0x3F, code)
+    for new in np.unique(code[_kinds[code] == _NOT_YET_KNOWN]).tolist():
+        _kinds[new] = _kind_of(new)
+    found = _kinds[code]
+    end = np.minimum(at + size, len(data))
+    for k in range(4):
+        of = at[(found == _SEPARATES) & (at + k < end)] + k
+        kind[of] = 0
+    return np.concatenate([at[found == _ALONE], end[found == _ALONE]])
+
+
+def words(s: Slice, classes: np.ndarray = ALNUM, lower: bool = True, by_script: bool = False) -> Words:
+    """Find and hash the words of a slice: runs of bytes of one non-zero class, within one row.
+
+    With ``by_script``, each character of a script without spaces is a word, and all Unicode punctuation separates words.
+    """
     n = len(s.data)
     if not n:
         e = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), e, e, e)
     kind = classes[s.data]
+    alone = _by_script(s.data, kind) if by_script else []
     change = np.empty(n + 1, dtype=bool)
     change[0] = change[n] = True
     np.not_equal(kind[1:], kind[:-1], out=change[1:n])
     change[s.offsets] = True
+    change[alone] = True
     cuts = np.flatnonzero(change)
     start, end = cuts[:-1], cuts[1:]
     keep = kind[start] != 0

@@ -161,6 +161,24 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert {r.doc_id: [m.item for m in r.m] for r in got} == {i: [i] for i, _ in items} | {99: [], 100: []}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    """All questions are made up."""
+    items = {1: "Who wrote Blorp? Ann Zed.", 2: "法国的首都是哪里？巴黎。", 3: "日本一高い山は？", 4: "เมืองหลวงของไทยคืออะไร", 5: "Zed?", 6: "Who wrote Blorp? Ann Zed."}
+    texts = {
+        "Quiz: “who wrote Blorp?” – Ann Zed! Next one": [1, 5, 6],
+        "Who wrote it? Blorp, Ann": [],
+        "问答集，法国的首都是哪里？巴黎。下一题": [2],
+        "法国的天气很好，首都很大。": [],
+        "問題、日本一高い山は？富士山": [3],
+        "คำถาม เมืองหลวงของไทยคืออะไร คำตอบ": [4],
+        "": [],
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = df.select("text", benchmark_matches(df, bench).alias("m")).collect()
+    assert {r.text: sorted(m.item for m in r.m) for r in got} == texts
+
+
 def test_url_rules(spark):
     cases = {
         "http://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
