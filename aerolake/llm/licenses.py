@@ -1,18 +1,24 @@
-"""Finding license notices by an exact set-similarity join between text lines and notice templates."""
+"""Finding license notices by an exact set-similarity join between stretches of text and notice templates.
+
+Stretches run across line ends, as notices are often wrapped.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.places import row_place
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.session import scratch_path
 
-# Share of a template's words that a line must have.
+# Share of a template's words that a stretch of text must have.
 CONTAINMENT = 0.8
+# Length of a stretch, in lengths of the template: room for words put in between.
+STRETCH = 1.5
+SCALE = 1 << 16
 
 # Phrases that name a license wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -57,7 +63,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     (a column of that name is replaced).
 
     Its fields: ``n_words``; ``places``, the word positions of the :data:`PHRASES`; ``phrase_labels`` and ``labels``, both sorted;
-    ``score``, the largest share of a template that one line contains, 1 where a phrase stands.  Null texts count as empty.
+    ``score``, the largest share of a template that one stretch of text contains, 1 where a phrase stands.  Null texts count as empty.
     ``docs`` must be a stored table, as its rows are known by their place.
     """
     texts = [(label, t.split()) for label, ts in templates.items() for t in ts]
@@ -65,32 +71,25 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     spark = docs.sparkSession
     whole = F.coalesce(F.col(text), F.lit(""))
 
-    # Rare words first: the number of documents that have each word of the templates.
-    known = F.array(*map(F.lit, vocabulary))
-    counted = docs.select(F.explode(F.array_intersect(known, words(whole))).alias("w")).groupBy("w").count().collect()
-    often = {r.w: r["count"] for r in counted}
-    order = sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-
-    # A line that has enough of a template has one of its rarest words; so many are its prefix.
-    prefixes = []
-    for n, (label, t) in enumerate(texts):
-        own = sorted(set(t), key=rank.get)
-        need = math.ceil(containment * len(own) - 1e-9)
-        prefixes += [(n, label, own, need, i, own[i]) for i in range(len(own) - need + 1)]
-    lookup = spark.createDataFrame(prefixes, "template int, label string, own array<string>, need int, i int, word string")
-    rare = F.array(*map(F.lit, sorted({p[5] for p in prefixes})))
-
-    rows = docs.select(row_place(docs).alias("place"), whole.alias("t"))
-    lines = rows.where(F.arrays_overlap(words(F.col("t")), rare)).select("place", F.posexplode(F.split("t", "\n")).alias("line", "t"))
-    ordered = F.array_intersect(F.array(*map(F.lit, order)), words(F.col("t")))
-    tokens = lines.select("place", "line", ordered.alias("has")).select("place", "line", "has", F.posexplode("has").alias("j", "word"))
-    # Length and position: what is left on either side must suffice.
-    fits = (F.size("has") >= F.col("need")) & (1 + F.least(F.size("own") - F.col("i") - 1, F.size("has") - F.col("j") - 1) + F.least("i", "j") >= F.col("need"))
-    # The templates are few by definition, so they travel to the lines.
-    near = tokens.join(F.broadcast(lookup), "word").where(fits)
-    share = F.size(F.array_intersect("own", "has")) / F.size("own")
-    found = near.select("place", "label", share.alias("share")).where(F.col("share") >= containment - 1e-9)
+    # A text that lacks too many of a template's words as a whole has no such stretch.
+    seen = scratch_path(spark, "license-words")
+    docs.select(row_place(docs).alias("place"), F.array_intersect(F.array(*map(F.lit, vocabulary)), words(whole)).alias("has")).write.parquet(seen)
+    own = [(n, sorted(set(t)), math.ceil(containment * len(set(t)) - 1e-9)) for n, (_, t) in enumerate(texts)]
+    own = spark.createDataFrame(own, "template int, own array<string>, need int")
+    likely = spark.read.parquet(seen).join(F.broadcast(own), F.size(F.array_intersect("own", "has")) >= F.col("need"))
+    likely = likely.groupBy("place").agg(F.collect_list("template").alias("likely"))
+
+    # The templates are few by definition, so they travel to the words.
+    lookup = [(w, n, label, len(set(t)), math.ceil(STRETCH * len(t))) for n, (label, t) in enumerate(texts) for w in sorted(set(t))]
+    lookup = F.broadcast(spark.createDataFrame(lookup, "word string, template int, label string, size int, length int"))
+    rows = docs.select(row_place(docs).alias("place"), whole.alias("t")).join(broadcast_if_small(likely), "place")
+    tokens = rows.select("place", "likely", F.posexplode(words(F.col("t"))).alias("at", "word"))
+    tokens = tokens.join(lookup, "word").where(F.array_contains("likely", F.col("template")))
+    # Places are scaled so that every template's stretch has the same length.
+    scaled = F.expr(f"at * {SCALE}L div length")
+    stretch = Window.partitionBy("place", "template").orderBy("scaled").rangeBetween(1 - SCALE, 0)
+    near = tokens.withColumn("scaled", scaled).select("place", "label", "size", F.collect_set("word").over(stretch).alias("has"))
+    found = near.select("place", "label", (F.size("has") / F.col("size")).alias("share")).where(F.col("share") >= containment - 1e-9)
     found = found.groupBy("place").agg(F.collect_set("label").alias("found"), F.max("share").alias("share"))
     path = scratch_path(spark, "licenses")
     found.write.parquet(path)

@@ -109,7 +109,7 @@ def deduplicate_lines(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def find_licenses(spark: SparkSession, lake: str) -> DataFrame:
-    """The license notices of every document: where license names stand, and which templates a line matches."""
+    """The license notices of every document: where license names stand, and which templates a stretch of text matches."""
     found = scan_licenses(load_table(spark, lake, "documents").select("doc_id", "text"))
     x = F.col("licenses")
     return found.select(

@@ -1,6 +1,7 @@
 """Every corpus operator on small tables with odd rows, and against plain versions of its job."""
 
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -222,6 +223,21 @@ def test_licenses(spark, tmp_path):
     ]
 
 
+def license_labels(spark, path, texts):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(path)
+    got = {r.doc_id: r.licenses.labels for r in scan_licenses(spark.read.parquet(path)).collect()}
+    return [got[i] for i in range(len(texts))]
+
+
+def test_wrapped_license_notices_are_found(spark, tmp_path):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    texts = [prose(1) + "\n" + textwrap.fill(t, width, initial_indent="# ", subsequent_indent="# ") + "\n" + prose(2) for t in (bsd, mit) for width in (20, 45, 70)]
+    # The same words far apart are no notice.
+    texts.append(f"\n{prose(3, 40)}\n".join(textwrap.wrap(bsd, 45)))
+    assert license_labels(spark, f"{tmp_path}/d", texts) == [["bsd"]] * 3 + [["mit"]] * 3 + [[]]
+
+
 def test_languages(spark, odd):
     assert learn_languages(odd) == {}
     assert {r[0].lang for r in odd.select(identify_language(odd, {})).collect()} == {UNKNOWN}
