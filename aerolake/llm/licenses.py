@@ -40,9 +40,14 @@ TEMPLATES = {
     "bsd": ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",),
     "mpl": ("this source code form is subject to the terms of the mozilla public license",),
     "cc-by": ("this work is licensed under a creative commons attribution international license",),
-    "cc-by-nc": ("licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial international license"),
+    "cc-by-nc": ("licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial international license", "this work is licensed under a creative commons attribution non commercial international license"),
 }
 
+# Words that tell a license from others: a stretch must have all those that its template has.
+NAMES = {"mit", "apache", "gnu", "mozilla", "cc", "nc", "attribution", "noncommercial", "non", "commercial", "compliance"}
+# A name that one of these words follows is another license's, unless the template has such a word too.
+OTHER_IF_FOLLOWED = {"attribution": {"noncommercial", "non", "nc"}}
+
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -80,15 +85,20 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     likely = likely.groupBy("place").agg(F.collect_list("template").alias("likely"))
 
     # The templates are few by definition, so they travel to the words.
-    lookup = [(w, n, label, len(set(t)), math.ceil(STRETCH * len(t))) for n, (label, t) in enumerate(texts) for w in sorted(set(t))]
-    lookup = F.broadcast(spark.createDataFrame(lookup, "word string, template int, label string, size int, length int"))
+    barred = lambda w, t: sorted(x) if not (x := OTHER_IF_FOLLOWED.get(w, set())) & set(t) else []
+    lookup = [(w, n, label, len(set(t)), math.ceil(STRETCH * len(t)), sorted(NAMES & set(t)), barred(w, t)) for n, (label, t) in enumerate(texts) for w in sorted(set(t))]
+    lookup = F.broadcast(spark.createDataFrame(lookup, "word string, template int, label string, size int, length int, names array<string>, barred array<string>"))
     rows = docs.select(row_place(docs).alias("place"), whole.alias("t")).join(broadcast_if_small(likely), "place")
-    tokens = rows.select("place", "likely", F.posexplode(words(F.col("t"))).alias("at", "word"))
+    rows = rows.select("place", "likely", words(F.col("t")).alias("w"))
+    pairs = F.arrays_zip(F.col("w").alias("word"), F.slice("w", 2, F.size("w")).alias("next"))
+    tokens = rows.select("place", "likely", F.posexplode(pairs).alias("at", "pair")).select("place", "likely", "at", "pair.*")
     tokens = tokens.join(lookup, "word").where(F.array_contains("likely", F.col("template")))
+    tokens = tokens.where(~F.array_contains("barred", F.coalesce("next", F.lit(""))))
     # Places are scaled so that every template's stretch has the same length.
     scaled = F.expr(f"at * {SCALE}L div length")
     stretch = Window.partitionBy("place", "template").orderBy("scaled").rangeBetween(1 - SCALE, 0)
-    near = tokens.withColumn("scaled", scaled).select("place", "label", "size", F.collect_set("word").over(stretch).alias("has"))
+    near = tokens.withColumn("scaled", scaled).select("place", "label", "size", "names", F.collect_set("word").over(stretch).alias("has"))
+    near = near.where(F.size(F.array_except("names", "has")) == 0)
     found = near.select("place", "label", (F.size("has") / F.col("size")).alias("share")).where(F.col("share") >= containment - 1e-9)
     found = found.groupBy("place").agg(F.collect_set("label").alias("found"), F.max("share").alias("share"))
     path = scratch_path(spark, "licenses")

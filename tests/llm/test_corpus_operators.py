@@ -238,6 +238,22 @@ def test_wrapped_license_notices_are_found(spark, tmp_path):
     assert license_labels(spark, f"{tmp_path}/d", texts) == [["bsd"]] * 3 + [["mit"]] * 3 + [[]]
 
 
+def test_notices_of_other_licenses_do_not_match(spark, tmp_path):
+    by = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+    nc = by.replace("Attribution", "Attribution-NonCommercial")
+    cases = [
+        ("Released under the BSD License", []),
+        ("Released under the MIT License", ["mit"]),
+        (by, ["cc-by"]),
+        (nc, ["cc-by-nc"]),
+        (nc.replace("NonC", "Non-C"), ["cc-by-nc"]),
+        (f"{by} {nc}", ["cc-by", "cc-by-nc"]),
+        (f"{nc} {by}", ["cc-by", "cc-by-nc"]),
+        ("You may not use this file at the office. Except with a copy of the form, you may obtain it in the hall. " * 5, []),
+    ]
+    assert license_labels(spark, f"{tmp_path}/d", [t for t, _ in cases]) == [x for _, x in cases]
+
+
 def test_languages(spark, odd):
     assert learn_languages(odd) == {}
     assert {r[0].lang for r in odd.select(identify_language(odd, {})).collect()} == {UNKNOWN}
