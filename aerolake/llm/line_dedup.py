@@ -16,7 +16,7 @@ from aerolake.session import scratch_path
 
 # A chunk ends where the rolling hash is a multiple of this: after so many lines on average.
 CHUNK_LINES = 4
-# Shorter chunks stay: a few common words aren't a passage.
+# Neighbouring repeated chunks of a passage that are shorter together stay: a few common words aren't a passage.
 LEAST_CHARS = 40
 # Up to so many repeated hashes are sent to all tasks; more are joined by a shuffle.
 SENT_HASHES = 2_000_000
@@ -44,7 +44,7 @@ def repeated_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
     """The chunks to remove from each row of ``docs``.
 
     Returns ``place``, the row's :func:`row_place`, and ``chunks``, an array of structs of the first and
-    last line (counted from 0).  The first of equal chunks isn't listed.
+    last line (counted from 0) and the number of the passage.  The first of equal chunks isn't listed.
     """
     rows = docs.select(row_place(docs).alias("place"), docs[text].alias("text"))
     hashes = F.transform(text_lines(F.col("text")), lambda x: F.xxhash64(F.trim(x, F.lit(_WHITE))))
@@ -71,19 +71,25 @@ def repeated_chunks(docs: DataFrame, text: str = "text") -> DataFrame:
     # Chunks are the lines from one end to the next.
     starts = F.concat(F.array("first"), F.transform("ends", lambda x: x + 1))
     ends = F.concat("ends", F.array("last"))
-    spans = spans.select("place", F.arrays_zip(starts.alias("first"), ends.alias("last")).alias("chunks"))
+    chunks = F.transform(F.arrays_zip(starts.alias("first"), ends.alias("last")), lambda c: F.struct(c["first"].alias("first"), c["last"].alias("last"), F.col("passage").alias("passage")))
+    spans = spans.select("place", chunks.alias("chunks"))
     by_row = _stored(spans.groupBy("place").agg(F.flatten(F.collect_list("chunks")).alias("chunks")), "passages")
 
     bodies = rows.join(broadcast_if_small(by_row), "place").select("place", "chunks", text_lines(F.col("text")).alias("lines"))
     body = lambda c: F.trim(joined(F.slice("lines", c["first"] + 1, c["last"] - c["first"] + 1)), F.lit(_WHITE))
     bodies = bodies.select("place", F.inline(F.transform("chunks", lambda c: F.struct(c.alias("chunk"), body(c).alias("body")))))
-    chunks = bodies.where(F.length("body") >= LEAST_CHARS)
-    chunks = _stored(chunks.withColumn("hash", F.xxhash64("body")), "chunks")
+    chunks = _stored(bodies.withColumn("hash", F.xxhash64("body")), "chunks")
     first = chunks.groupBy("hash").agg(F.min(F.struct("place", "chunk")).alias("kept"), F.count("*").alias("n")).where(F.col("n") > 1)
     kept = first.select("hash", "kept.place", "kept.chunk")
     originals = chunks.join(kept, ["hash", "place", "chunk"]).select("hash", F.col("body").alias("kept_body"), F.struct("place", "chunk").alias("kept"))
     copies = chunks.join(originals, "hash").where((F.col("body") == F.col("kept_body")) & (F.struct("place", "chunk") != F.col("kept")))
-    return _stored(copies.groupBy("place").agg(F.sort_array(F.collect_list("chunk")).alias("chunks")), "copies")
+    # Short chunks go with the copies beside them in the same passage.
+    order = Window.partitionBy("place").orderBy("chunk.first")
+    follows = (F.lag("chunk.last").over(order) + 1 == F.col("chunk.first")) & (F.lag("chunk.passage").over(order) == F.col("chunk.passage"))
+    copies = copies.select("place", "chunk", F.length("body").alias("chars"), F.coalesce(~follows, F.lit(True)).cast("int").alias("new"))
+    runs = copies.withColumn("run", F.sum("new").over(order)).groupBy("place", "run").agg(F.collect_list("chunk").alias("chunks"), F.sum("chars").alias("chars"))
+    runs = runs.where(F.col("chars") >= LEAST_CHARS)
+    return _stored(runs.groupBy("place").agg(F.sort_array(F.flatten(F.collect_list("chunks"))).alias("chunks")), "copies")
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:

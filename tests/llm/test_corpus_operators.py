@@ -106,6 +106,15 @@ def test_passage_is_cut_where_it_ends_in_another_text(spark, tmp_path):
     assert all(prose(600 + k, 8) in left for k in range(3, 40, 6))
 
 
+def test_repeated_passage_of_short_lines_goes_whole(spark, tmp_path):
+    menu = "".join(prose(700 + i, 1) + "\n" for i in range(60))
+    common = "Home\nBack\n"
+    texts = [prose(800 + i) + ".\n" + menu + prose(810 + i) + ".\n" + common + prose(820 + i) for i in range(4)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/d")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.read.parquet(f"{tmp_path}/d")).collect()}
+    assert got == {i: t if i == 0 else t.replace(menu, "") for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("name", ["lines", "licenses"])
 def test_rows_are_known_again_when_files_are_split_anew(spark, tmp_path, name):
     texts = [prose(i // 2) + "\n" + ("released under the mit license" if i % 3 else "no notice") for i in range(40)]
