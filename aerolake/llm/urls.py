@@ -16,8 +16,6 @@ from aerolake.llm.words import Slice, mix, slices
 ALLOW, BLOCK = "allow", "block"
 # Longest context, in bytes.
 ORDER = 5
-# Counts are kept by a hash of this many bits.
-BITS = 20
 # Weight of the next shorter context, in occurrences.
 SMOOTHING = 4.0
 # Share of the URLs of either kind that is left aside as outliers when the threshold is set.
@@ -66,46 +64,54 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
 
 
 class UrlModel(NamedTuple):
-    """Counts of character runs in accepted and rejected URLs, by hash, and the lowest score that is accepted."""
+    """Counts of every character run in accepted and rejected URLs, and the lowest score that is accepted.
 
+    The last entry stands for all runs that were never seen.
+    """
+
+    runs: np.ndarray  # sorted 64-bit hashes
     accepted: np.ndarray
     rejected: np.ndarray
     threshold: float
 
 
 def _runs(s: Slice) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each run length from 0 to ORDER + 1: hashed runs that end at each byte, and whether they lie in one row."""
+    """For each run length from 0 to ORDER + 1: 64-bit hashes of the runs that end at each byte, and whether they lie in one row."""
     n = len(s.data)
     depth = np.arange(n) - np.repeat(s.offsets[:-1], np.diff(s.offsets))
     h = np.zeros(n, np.uint64)
     data = s.data.astype(np.uint64) + np.uint64(1)
-    out = [(np.zeros(n, np.int64), np.ones(n, bool))]
+    out = [(np.zeros(n, np.uint64), np.ones(n, bool))]
     with np.errstate(over="ignore"):
         for k in range(1, ORDER + 2):
             # A run of k ends at i: its first byte is at i - k + 1.
             h = h.copy()
-            h[k - 1 :] += mix(data[: n - k + 1] + np.uint64(k << 9))
-            out.append(((mix(h + np.uint64(k)) >> np.uint64(64 - BITS)).astype(np.int64), depth >= k - 1))
+            h[k - 1 :] += mix(data[: max(n - k + 1, 0)] + np.uint64(k << 9))
+            out.append((mix(h + np.uint64(k)), depth >= k - 1))
     return out
 
 
 def _count_runs(urls: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << BITS), np.int64)
         for b in batches:
             good = b.column("good").to_numpy(zero_copy_only=False).astype(bool)
             for s in slices(b.column("url")):
                 of = np.repeat(good[s.first : s.first + s.rows], np.diff(s.offsets))
                 for run, whole in _runs(s):
-                    for i, which in enumerate((of, ~of)):
-                        total[i] += np.bincount(run[whole & which], minlength=1 << BITS)
-        at = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["run", "accepted", "rejected"])
+                    found, which = np.unique(run[whole], return_inverse=True)
+                    total = [np.bincount(which[x], minlength=len(found)) for x in (of[whole], ~of[whole])]
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, total)], ["run", "accepted", "rejected"])
 
     counts = urls.select("url", "good").mapInArrow(count, "run long, accepted long, rejected long")
     return counts.groupBy("run").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
+def _known(run: np.ndarray, model: UrlModel) -> np.ndarray:
+    """The place of each run in the model's counts."""
+    at = np.searchsorted(model.runs, run)
+    return np.where(model.runs[at] == run, at, len(model.runs) - 1)
+
+
 def _log_likelihood(runs: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray) -> np.ndarray:
     p = np.full(len(runs[0][0]), 1 / 256)
     for k in range(1, len(runs)):
@@ -124,7 +130,7 @@ def url_score(urls: DataFrame, model: UrlModel, url: Column) -> Column:
     shared = urls.sparkSession.sparkContext.broadcast(model)
 
     def score(s: Slice) -> dict:
-        runs = _runs(s)
+        runs = [(_known(run, shared.value), whole) for run, whole in _runs(s)]
         d = _log_likelihood(runs, shared.value.accepted) - _log_likelihood(runs, shared.value.rejected)
         size = np.diff(s.offsets)
         return {"score": np.bincount(np.repeat(np.arange(s.rows), size), weights=d, minlength=s.rows) / np.maximum(size, 1)}
@@ -137,14 +143,14 @@ def learn_urls(urls: DataFrame) -> UrlModel:
 
     The threshold is halfway between the lowest scores of the accepted URLs and the highest of the rejected ones,
     outliers aside; it is 0 where one kind is missing.
-    The driver receives at most 2^20 sums, however many URLs there are.
+    The driver and each Python worker hold 16 bytes for every distinct run of up to six bytes.
     """
     urls = urls.where(F.col("url").isNotNull() & F.col("good").isNotNull())
     rows = _count_runs(urls).toArrow()
-    counts = np.zeros((2, 1 << BITS), np.float32)
-    at = rows.column("run").to_numpy()
-    counts[0, at], counts[1, at] = rows.column("accepted").to_numpy(), rows.column("rejected").to_numpy()
-    model = UrlModel(counts[0], counts[1], 0.0)
+    runs = rows.column("run").to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    accepted, rejected = (np.append(rows.column(c).to_numpy()[order], 0).astype(np.float32) for c in ("accepted", "rejected"))
+    model = UrlModel(np.append(runs[order], np.uint64(0xFFFFFFFFFFFFFFFF)), accepted, rejected, 0.0)
     step = F.floor(url_score(urls, model, F.col("url")) / STEP)
     steps = urls.select("good", step.alias("step")).groupBy("good", "step").count().orderBy("step").collect()
     low = _edge([(r.step, r["count"]) for r in steps if r.good])

@@ -18,7 +18,7 @@ from aerolake.llm.line_dedup import joined, remove_repeated_passages, text_lines
 from aerolake.llm.near_duplicates import aligned_similarity, keep_one_of_each_class, labelled_runs, near_duplicate_classes
 from aerolake.llm.quality import keep_good_documents
 from aerolake.llm.shuffle import shuffled
-from aerolake.llm.urls import host_and_path, judge_urls, matching_rule
+from aerolake.llm.urls import host_and_path, judge_urls, learn_urls, matching_rule
 from aerolake.llm.words import ALNUM, slices, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _place long, hash string, row int"
@@ -208,6 +208,14 @@ def test_url_rules(spark):
     assert judge_urls(df.limit(0)).count() == 0
 
 
+def test_every_character_run_of_urls_has_its_own_count(spark):
+    r = np.random.default_rng(3)
+    urls = ["http://" + "".join(r.choice(list("abcdefghijklmnopqrstuvwxyz/-"), 60)) for _ in range(2000)]
+    model = learn_urls(spark.createDataFrame([(u, True) for u in urls], "url string, good boolean"))
+    runs = {u[i : i + k] for u in urls for k in range(7) for i in range(len(u) - k + 1)}
+    assert np.count_nonzero(model.accepted) == len(runs)
+
+
 def test_shards_are_even_and_hold_every_row(spark, odd):
     got = shuffled(odd, shards=3, bucket_bytes=2000).collect()
     assert sorted(str(r[:8]) for r in got) == sorted(str(r[:8]) for r in odd.collect())
