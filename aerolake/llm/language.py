@@ -24,7 +24,8 @@ LEVEL = 5
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> dict[str, bytes]:
     """A sample of text for each value of ``lang``: the dictionaries that texts are compressed with.
 
-    Of every language, :data:`SAMPLE_TEXTS` documents are chosen by a hash of their key.
+    Of every language, :data:`SAMPLE_TEXTS` documents are chosen by a hash of their key,
+    which also chooses where in the text the sample begins, as many texts may open alike.
     Rows without a language, key or text are left out.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull() & F.col(text).isNotNull())
@@ -32,7 +33,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
     chosen = known.groupBy(F.col(lang).alias("l"), place.alias("place")).agg(F.min(F.struct(F.xxhash64(key).alias("h"), F.col(key).alias("k"))).alias("m"))
     # So many rows for each language at most.
     chosen = F.broadcast(chosen.select("l", "place", F.col("m.k").alias("k")))
-    rows = known.join(chosen, (F.col(lang) == F.col("l")) & (F.col(key) == F.col("k"))).select("l", "place", F.substring(text, 1, SAMPLE_CHARS).alias("t"))
+    begin = F.pmod(F.xxhash64(key, F.lit(2)), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    rows = known.join(chosen, (F.col(lang) == F.col("l")) & (F.col(key) == F.col("k"))).select("l", "place", F.substring(F.col(text), begin, F.lit(SAMPLE_CHARS)).alias("t"))
     out: dict[str, list[str]] = {}
     for r in sorted(rows.distinct().collect()):
         out.setdefault(r.l, []).append(r.t.lower())

@@ -276,6 +276,14 @@ def test_languages(spark, odd):
     assert {r[0].lang for r in odd.select(identify_language(odd, {})).collect()} == {UNKNOWN}
 
 
+def test_language_samples_reach_past_a_shared_header(spark):
+    header = prose(900, 100)
+    rows = [(i, header + " " + prose(910 + i, 2000), "xx") for i in range(20)] + [(20, "short", "yy")]
+    samples = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert samples["yy"] == b"short"
+    assert samples["xx"].decode().count(header.lower()[200:300]) < 5
+
+
 def test_held_out_accuracy(spark, data_dir):
     lake = f"{data_dir}/sf0.01"
     docs, labels = (spark.read.parquet(f"{lake}/{t}.parquet") for t in ("documents", "labels"))
