@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import language, quality
+from aerolake.llm import language, quality, whitening
 from aerolake.llm.byte_bpe import Codec
 from aerolake.llm.decontaminate import benchmark_matches
 from aerolake.llm.fertility import fertility_rules
+from aerolake.llm.filter_audit import audit_filters
 from aerolake.llm.licenses import scan_licenses
 from aerolake.llm.line_dedup import remove_repeated_passages
 from aerolake.llm.near_duplicates import near_duplicate_classes
 from aerolake.llm.shuffle import shuffled
+from aerolake.llm.token_files import stored_token_ids
 from aerolake.llm.urls import judge_urls
 from aerolake.sources import load_table
 
@@ -122,3 +124,50 @@ def find_licenses(spark: SparkSession, lake: str) -> DataFrame:
         F.array_join(x["labels"], ",").alias("labels"),
         x["score"].alias("score"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, lake: str, components: int = 32) -> DataFrame:
+    """The whitened components of every embedding, one row for each, with what they explain.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    table = load_table(spark, lake, "embeddings")
+    w = whitening.fit_whitening(table, components=components)
+    error = whitening.identity_error(table, w)
+    shares = F.array(*[F.lit(float(v / w.total)) for v in w.variances]).cast("array<double>")
+    rows = table.select("vec_id", whitening.whiten(w).alias("w"))
+    values = rows.select("vec_id", F.col("w.deviation").try_cast("long").alias("deviation"), F.posexplode("w.components").alias("i", "whitened"))
+    return values.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(w.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("i")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def pack_token_ids(spark: SparkSession, lake: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document's token ids stand in files of packed ids, and a checksum of those read back.
+
+    ``tokenizer`` is a file of the tokenizers library; by default the word-based one in the folder that TOKENIZER_DIR names.
+    """
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    stored = stored_token_ids(load_table(spark, lake, "documents"), file, end_id=1)
+    return stored.select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def audit_text_filters(spark: SparkSession, lake: str) -> DataFrame:
+    """What five common filters remove from each language, for every order in which they may run.
+
+    A: under 200 words.  B: under half of the words are distinct.  C: over 3 % capitals.  D: holds one of # $ % & * |.  E: a copy of
+    an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    fails = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labels = load_table(spark, lake, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(load_table(spark, lake, "documents"), fails, copies="E", marks=labels)
