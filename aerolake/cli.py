@@ -6,7 +6,9 @@
     spark-submit aerolake/cli.py land-day --source <root> --raw <raw_root> --day 2020-01-19
     spark-submit aerolake/cli.py ingest-new --source <root> --raw <raw_root> --checkpoint <dir>
     spark-submit aerolake/cli.py pipeline --source <root> --lake <root> --database <db>
-    spark-submit aerolake/cli.py register --lake <root> --database <db>
+    spark-submit aerolake/cli.py publish --lake <root> --catalog <dir> --database <db>
+    spark-submit aerolake/cli.py repair --source <root> --raw <raw_root>
+    spark-submit aerolake/cli.py withdraw --lake <root> --provider <sourceName>
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--output_all_pm", required=True)
     r.add_argument("--mode", default="errorifexists", help="save mode; by default an existing path fails")
 
-    for name in ("backfill", "land-day", "ingest-new", "pipeline"):
+    for name in ("backfill", "land-day", "ingest-new", "pipeline", "repair"):
         s = sub.add_parser(name)
         s.add_argument("--source", required=True, help="source root holding yyyy-MM-dd day folders")
         if name == "pipeline":
@@ -46,12 +48,15 @@ def parser() -> argparse.ArgumentParser:
         if name == "ingest-new":
             s.add_argument("--checkpoint", required=True)
             s.add_argument("--max-files-per-trigger", type=int, default=None)
-    t = sub.add_parser("register", help="publish the raw zone and the reports that a lake already has as tables")
+    t = sub.add_parser("publish", help="publish the raw zone and the reports that a lake already has as tables")
     t.add_argument("--lake", required=True)
     t.add_argument("--database", required=True)
+    w = sub.add_parser("withdraw", help="take one provider's measurements out of the raw zone and the reports")
+    w.add_argument("--lake", required=True)
+    w.add_argument("--provider", required=True, help="the exact sourceName")
     for s in (t, sub.choices["pipeline"]):
         s.add_argument("--sampling-ratio", type=float, default=1.0, help="share of raw lines read to infer the raw table's schema")
-        s.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore, so that they outlive this job")
+        s.add_argument("--catalog", required=s is t, help="folder that keeps the tables' definitions, so that they outlive this job")
     for s in (r, sub.choices["pipeline"]):
         s.add_argument("--num-files", type=int, default=1, help="Parquet files per report; 0 for one per task")
     for s in (r, sub.choices["backfill"], sub.choices["pipeline"]):
@@ -62,12 +67,11 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    from aerolake.plans import ingest, pipeline
+    from aerolake.plans import ingest, pipeline, upkeep
     from aerolake.session import build_session
     from aerolake.streaming import jobs as streaming
 
-    hive = {"spark.sql.catalogImplementation": "hive"} if getattr(args, "hive", False) else None
-    spark = build_session(f"aerolake-{args.command}", conf=hive)
+    spark = build_session(f"aerolake-{args.command}")
     if args.command == "build-reports":
         pipeline.build_reports(
             spark, args.raw, args.output_pm25, args.output_all_pm, args.start, args.end, args.mode, args.num_files or None
@@ -83,8 +87,13 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.source, args.lake, args.database, args.start, args.end, args.mode, args.num_files or None,
             args.sampling_ratio,
         )
-    elif args.command == "register":
-        pipeline.register_lake(spark, args.lake, args.database, args.sampling_ratio)
+    elif args.command == "repair":
+        upkeep.repair_raw_zone(spark, args.source, args.raw).orderBy("fetch_date").show(10_000)
+    elif args.command == "withdraw":
+        raw, *reports = pipeline.lake_folders(args.lake)
+        upkeep.withdraw_source(spark, raw, reports, args.provider).orderBy("fetch_date").show(10_000)
+    if getattr(args, "catalog", None):
+        pipeline.publish_lake(spark, *pipeline.lake_folders(args.lake), args.catalog, args.database, args.sampling_ratio)
     return 0
 
 

@@ -86,3 +86,18 @@ def register_lake(spark: SparkSession, lake_root: str, database: str, sampling_r
     raw, _, _ = lake_folders(lake_root)
     catalog.register_json_table(spark, database, catalog.RAW_TABLE, raw, sampling_ratio=sampling_ratio)
     register_reports(spark, lake_root, database)
+
+
+def publish_lake(
+    spark: SparkSession, raw_path: str, pm25_path: str, all_pm_path: str, catalog_path: str, database: str, sampling_ratio: float = 1.0
+) -> None:
+    """Publish a raw zone and its two reports in the catalog folder ``catalog_path``, for later applications.
+
+    Nothing is landed, rebuilt or copied.  :func:`aerolake.plans.catalog.open_tables` opens the tables.
+    """
+    definitions = {
+        catalog.RAW_TABLE: catalog.json_definition(spark, raw_path, sampling_ratio=sampling_ratio),
+        catalog.PM25_TABLE: catalog.parquet_definition(pm25_path),
+        catalog.ALL_PM_TABLE: catalog.parquet_definition(all_pm_path),
+    }
+    catalog.publish_tables(spark, catalog_path, database, definitions)

@@ -6,8 +6,8 @@ mode, which gives these rules:
 
 * a blank line gives no row;
 * a line that is not a JSON object gives a row with every field null;
-* a field whose JSON type does not fit (a quoted number for ``value``) is
-  null while the rest of the row survives; whole numbers become doubles;
+* a field whose JSON type does not fit (a quoted number for ``value``, a number
+  for a name) is null, nested fields too, while the rest of the row survives; whole numbers become doubles;
 * keys match case-sensitively and unknown keys are ignored;
 * strings are kept as written, escapes decoded.
 
@@ -29,22 +29,27 @@ from aerolake.schema import MEASUREMENT_FIELDS, WIRE_SCHEMA
 
 _BLANK = r"^[ \t\r\n]*$"
 # A line is parsed as the field ``r`` of a larger object, whose last field is only
-# reached if the line is one complete JSON value.
+# reached if the line is complete.  A line that closes ``r`` early adds keys to that object.
 _WRAPPED = T.StructType([T.StructField("r", WIRE_SCHEMA), T.StructField("ok", T.BooleanType())])
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXT_FIELDS = tuple(f.name for f in WIRE_SCHEMA.fields if isinstance(f.dataType, T.StringType))
-_NOT_TEXT = r'"(' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*[^\s"n]'
+# A key of a text field, at any depth, before a value that is neither text nor null.
+_NOT_TEXT = r'"(' + "|".join((*_TEXT_FIELDS, "name", "url")) + r')"\s*:\s*[^\s"n]'
 
 
 def _wrapped(line: Column) -> Column:
     return F.concat(F.lit('{"r":'), line, F.lit(',"ok":true}'))
 
 
+def _has_one_value(line: Column) -> Column:
+    return F.json_object_keys(_wrapped(line)).eqNullSafe(F.array(F.lit("r"), F.lit("ok")))
+
+
 def is_json_object(line: Column | str = "line") -> Column:
     """True for a line that is exactly one valid JSON object."""
     c = F.col(line) if isinstance(line, str) else line
     ok = F.from_json(_wrapped(c), "ok boolean", _STRICT)["ok"]
-    return F.coalesce(ok & c.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(ok & c.rlike(r"^\s*\{") & _has_one_value(c), F.lit(False))
 
 
 def is_blank(line: Column | str = "line") -> Column:
@@ -59,6 +64,7 @@ def parse_lines(
     keep: Sequence[str] = (),
     wire_dates: bool = False,
     flag_valid: bool = False,
+    keep_blank: bool = False,
 ) -> DataFrame:
     """Parse a DataFrame of JSON lines into measurement rows.
 
@@ -66,27 +72,43 @@ def parse_lines(
     ``keep`` columns of ``lines``.  With ``wire_dates`` the raw date strings
     are added as ``local_text`` and ``utc_text``, for jobs that need the time
     of day or the UTC instant.  With ``flag_valid`` a boolean ``is_object``
-    tells whether the line was one well-formed JSON object.
+    tells whether the line was one well-formed JSON object.  With ``keep_blank``
+    a blank line gives a row, with every field null.
     """
     # The parsed record is produced by a generator over a one-element array,
     # so each line is parsed exactly once: later filters on its fields cannot
     # be pushed below the parse and re-evaluate it per field.
-    parsed = lines.where(~is_blank(line_col)).select(
-        *keep,
-        F.col(line_col).alias("_line"),
-        F.inline(F.array(F.from_json(_wrapped(F.col(line_col)), _WRAPPED, _STRICT))),
+    line = F.col(line_col)
+    looked_at = F.struct(
+        F.from_json(_wrapped(line), _WRAPPED, _STRICT).alias("_p"),
+        _has_one_value(line).alias("_single"),
+        # The parser turns numbers and objects into text; the few lines that may have one are kept to look up its type.
+        F.when(line.rlike(_NOT_TEXT), line).alias("_mistyped"),
+    )
+    rows = lines if keep_blank else lines.where(~is_blank(line_col))
+    parsed = rows.select(*keep, F.inline(F.array(looked_at))).select(
+        *keep, "_p.r.*", "_mistyped", (F.coalesce("_p.ok", F.lit(False)) & F.col("_p.r").isNotNull() & F.col("_single")).alias("_whole")
     )
-    parsed = parsed.select(*keep, "_line", "r.*", (F.coalesce("ok", F.lit(False)) & F.col("r").isNotNull()).alias("_whole"))
     # The permissive parser keeps the fields read before a syntax error.  A
     # line that is not one JSON object must give an all-null row.
     whole = F.col("_whole")
+    record = F.try_parse_json("_mistyped")
+
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
     def field(name: str) -> Column:
-        if name not in _TEXT_FIELDS:
+        if name in _TEXT_FIELDS:
+            typed = text(F.try_variant_get(record, f"$.{name}", "variant"))
+        elif name == "averagingPeriod":
+            typed = F.when(F.col(name).isNotNull(), F.col(name).withField("unit", text(F.try_variant_get(record, "$.averagingPeriod.unit", "variant"))))
+        elif name == "attribution":
+            items = F.try_variant_get(record, "$.attribution", "array<struct<name:variant,url:variant>>")
+            named = F.transform(items, lambda x: F.when(x.isNotNull(), F.struct(text(x["name"]).alias("name"), text(x["url"]).alias("url"))))
+            typed = F.when(F.col(name).isNotNull(), named)
+        else:
             return F.col(name)
-        # The parser turns numbers and objects into text; on the few lines that may have one, the type is looked up.
-        value = F.try_variant_get(F.try_parse_json("_line"), f"$.{name}", "variant")
-        return F.when(~F.col("_line").rlike(_NOT_TEXT) | F.schema_of_variant(value).eqNullSafe("STRING"), F.col(name))
+        return F.when(F.col("_mistyped").isNull(), F.col(name)).otherwise(typed)
 
     d = F.col("date")
     cols = [

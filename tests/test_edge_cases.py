@@ -93,3 +93,25 @@ def test_pm10_averages(m):
 def test_empty_input_gives_one_world_row(spark, m):
     r = average_value(pm25_report(m.limit(0)), "pm25", by=()).collect()
     assert len(r) == 1 and r[0].avg_value is None and r[0].n_values == 0
+
+
+@pytest.mark.parametrize("line", ['{"location":"a"},"x":1', '{"location":"a"},"x":{"b":2}', '{"location":"a"}],"y":[{"b":2}', '{"location":"a"} x', "[1]"])
+def test_more_than_one_value_is_no_measurement(spark, line):
+    (row,) = parse_lines(spark.createDataFrame([(line,)], "line string"), flag_valid=True).collect()
+    assert not row.is_object and row.location is None
+
+
+def test_nested_fields_of_another_type_are_null(spark):
+    line = (
+        '{"location":"a","city":{"b":1},"unit":7,"averagingPeriod":{"unit":5,"value":1},'
+        '"attribution":[{"name":5,"url":"u"},{"name":"n","url":{"a":1}}],"sourceName":"says \\"unit\\":5"}'
+    )
+    (row,) = parse_lines(spark.createDataFrame([(line,)], "line string")).collect()
+    assert (row.location, row.city, row.unit, row.sourceName) == ("a", None, None, 'says "unit":5')
+    assert tuple(row.averagingPeriod) == (None, 1.0)
+    assert [tuple(a) for a in row.attribution] == [(None, "u"), ("n", None)]
+
+
+def test_blank_lines_are_kept_on_request(spark):
+    lines = spark.createDataFrame([("",), (" \t",), ("{}",)], "line string")
+    assert (parse_lines(lines).count(), parse_lines(lines, keep_blank=True).count()) == (1, 3)
