@@ -35,3 +35,12 @@ def mean_of_parts() -> Column:
     """What :func:`mean_value` would give over all rows of the groups that :func:`mean_parts` summed."""
     n = F.nullif(F.sum("n_values"), F.lit(0))
     return F.when(F.bool_and("is_exact"), F.sum("exact_sum").cast("double") / n).otherwise(F.sum("plain_sum") / n)
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation over a group, null for under three rows or if all values of one side are equal.
+
+    ``corr`` fails on such groups in ANSI mode, even inside a condition that leaves them out.
+    """
+    varied = (F.count(F.lit(1)) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varied, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -50,9 +50,7 @@ def pm_correlation_by_country(d: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(
             F.count(F.lit(1)).alias("n_pairs"),
-            F.when(
-                (F.count(F.lit(1)) >= 3) & _varies("pm25") & _varies("pm10"), F.corr("pm25", "pm10")
-            ).alias("correlation"),
+            correlation("pm25", "pm10").alias("correlation"),
         )
     )
 

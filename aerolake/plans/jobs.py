@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import averages as avg_ops
 from aerolake.operators import dedupe as dedupe_ops
-from aerolake.operators import daily, delivery, listing, models, pairs, quality, ranking, series, stations
+from aerolake.operators import daily, delivery, listing, models, monitoring, pairs, quality, ranking, regional, series, stations
 from aerolake.operators import reports as report_ops
 from aerolake.plans import catalog
 from aerolake.schema import PM10, PM25
@@ -389,6 +389,39 @@ def upsert_measurement_table(
     return upsert.upsert_days(spark, lines(spark, root), objects(spark, root), path, day_range(start, end))
 
 
+# --- regions, neighbours and current values ---------------------------------
+
+_REGIONAL = (*series.READING, "unit", "local_date", "country", "city", "sourceName", "latitude", "longitude", "mobile")
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return regional.pollution_episodes(deduped_stored(spark, root, *_REGIONAL))
+
+
+def pm25_interpolated_map(spark: SparkSession, root: str) -> DataFrame:
+    return regional.pm25_interpolated_map(deduped_stored(spark, root, *_REGIONAL))
+
+
+def station_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    return regional.station_neighbour_check(deduped_stored(spark, root, *_REGIONAL))
+
+
+def nearby_station_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return regional.nearby_station_agreement(deduped_stored(spark, root, *_REGIONAL))
+
+
+def pm25_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.pm25_nowcast(deduped(spark, root))
+
+
+def stuck_sensor_runs(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.stuck_sensor_runs(deduped_stored(spark, root, *series.READING))
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.report_revisions(lines(spark, root), objects(spark, root))
+
+
 # --- feed delivery ------------------------------------------------------------
 
 
