@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.stats import correlation
 from aerolake.schema import PM10, PM25
 
 
