@@ -16,6 +16,7 @@ others.  Every 1024 ids begin a new word, and ``blocks`` says which, so blocks d
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -38,10 +39,11 @@ BLOCK = 1024
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = np.concatenate([[1], 60 // WIDTHS[1:]])
 # Texts of one row of a file, in bytes; one longer text stands alone.
-ROW_BYTES = 4 << 20
+ROW_BYTES = 2 << 20
 FILE_BYTES = 64 << 20
 # Distinct words whose ids a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _WORD_END = r"([a-zA-Z])([!-&(-/:-@\[-`{-~])"
 
 
@@ -113,20 +115,36 @@ def unpack(p: Packed, n: int) -> np.ndarray:
 
 
 class _Encoder:
-    """Ids of texts under a tokenizer that never joins letters with symbols or across white space; remembers words seen."""
+    """Ids of texts under a tokenizer that lowers case and never joins letters with symbols or across white space; remembers words seen."""
 
     def __init__(self, file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        self.in_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
+        example = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Some , über", "Some, über")]
+        if example != [list(chain(*self._ids(["Some", ",", "über"])))] * 2:
+            raise ValueError(f"{file} holds a tokenizer of another kind")
         self._forget()
 
     def _forget(self) -> None:
         self.known = pa.array([], pa.string())
         self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  Those of Latin letters alone need no normalising, which takes most of the time."""
+        tokenize, in_bytes = self.tokenizer.model.tokenize, self.in_bytes.pre_tokenize_str
+        plain = [_LETTERS.fullmatch(w) is not None for w in words]
+        others = [w for w, is_plain in zip(words, plain) if not is_plain]
+        found = (e.ids for at in range(0, len(others), 1000) for e in self.tokenizer.encode_batch_fast(others[at : at + 1000], add_special_tokens=False))
+        return [
+            [t.id for t in tokenize(w.lower() if w.isascii() else in_bytes(w.lower())[0][0])] if is_plain else next(found)
+            for w, is_plain in zip(words, plain)
+        ]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         # Cutting "word," into "word ," gives the same ids, and fewer distinct words.
@@ -138,7 +156,7 @@ class _Encoder:
         unknown = np.isnan(place) if place.dtype.kind == "f" else np.zeros(len(place), bool)
         new = words.dictionary.filter(pa.array(unknown))
         place = np.where(unknown, len(self.known) + np.cumsum(unknown) - 1, place).astype(np.int64)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        found = self._ids(new.to_pylist())
         self.known = pa.concat_arrays([self.known, new])
         self.size = np.concatenate([self.size, np.fromiter(map(len, found), np.int64, len(found))])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
@@ -181,6 +199,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, key
                     ("words", pa.binary()), ("blocks", pa.list_(pa.int64())), ("escaped", pa.list_(pa.int64())),
                 ]))
                 first += len(ids)
+            pa.default_memory_pool().release_unused()
 
     in_order = rows.repartitionByRange(files, "key").sortWithinPartitions("key", F.xxhash64("text"), "text")
     fields = f"part int, first long, keys array<{kind}>, sizes array<long>, words binary, blocks array<long>, escaped array<long>"
