@@ -19,6 +19,7 @@ commit, so a stop leaves whole days merged.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from aerolake.functions.dates import fetch_date_of_key, utc_date
 from aerolake.operators.dedupe import keyed_rows
 from aerolake.operators.joins import broadcast_if_small
 from aerolake.schema import DEDUPED_COLUMNS, MEASUREMENT_KEY
-from aerolake.session import work_dir
+from aerolake.session import scratch_path, work_dir
 from aerolake.sources.files import path_exists
 
 _ORDER = ("_last_modified", "_object_key", "_line_no")
@@ -40,26 +41,23 @@ def _best(rows: DataFrame) -> DataFrame:
     return best.select(*MEASUREMENT_KEY, "_b.*")
 
 
-def day_rows(lines: DataFrame, objects: DataFrame, day: dt.date) -> DataFrame:
-    """The best copy per identity among the lines filed under folder ``day``."""
+def folder_rows(lines: DataFrame, objects: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The keyed rows filed under the folders of ``days``, with their place in the fetch order."""
     files = broadcast_if_small(objects.select("object_key", F.col("last_modified").alias("_last_modified")))
-    folder = F.col("object_key").contains(f"/{day.isoformat()}/")
-    day_lines = lines.where(folder & (fetch_date_of_key("object_key") == F.lit(day)))
-    rows = keyed_rows(day_lines).join(files, "object_key", "left")
-    shaped = rows.select(
+    rows = keyed_rows(lines.where(fetch_date_of_key("object_key").isin(list(days)))).join(files, "object_key", "left")
+    return rows.select(
         *DEDUPED_COLUMNS,
         "_last_modified",
         F.col("object_key").alias("_object_key"),
         F.col("line_no").alias("_line_no"),
         utc_date("utc_ts").alias(PARTITION),
     )
-    return _best(shaped)
 
 
-def merge_day(spark: SparkSession, lines: DataFrame, objects: DataFrame, table_path: str, day: dt.date) -> None:
-    """Merge one folder day into the table at ``table_path``."""
+def merge_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Merge the rows of one folder day (:func:`folder_rows`) into the table at ``table_path``."""
     work_dir(spark)
-    new = day_rows(lines, objects, day).checkpoint()
+    new = _best(rows).checkpoint()
     merged = new
     if path_exists(spark, table_path):
         merged = _best(read_dates(spark, table_path, new).unionByName(new))
@@ -84,9 +82,16 @@ def read_dates(spark: SparkSession, table_path: str, new: DataFrame) -> DataFram
 def upsert_days(
     spark: SparkSession, lines: DataFrame, objects: DataFrame, table_path: str, days: list[dt.date]
 ) -> DataFrame:
-    """Merge the given folder days in order; returns the table's rows."""
+    """Merge the given folder days in order; returns the table's rows.
+
+    The lines are parsed once and stored by folder day, so each merge reads only its own day.
+    """
+    stored = scratch_path(spark, "folder-days")
+    rows = folder_rows(lines, objects, days).withColumn("_folder", F.col("fetch_date"))
+    rows.write.partitionBy("_folder").parquet(stored)
+    by_day = spark.read.schema(rows.schema).parquet(stored)
     for day in days:
-        merge_day(spark, lines, objects, table_path, day)
+        merge_rows(spark, by_day.where(F.col("_folder") == F.lit(day)).drop("_folder"), table_path)
     return read_table(spark, table_path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import daily, models, ranking, series
 from aerolake.plans import pipeline, upsert
 from aerolake.schema import UGM3
-from aerolake.streaming.jobs import read_peaks, stream_pm25_alerts
+from aerolake.streaming.jobs import read_peaks, stream_hourly_average_watermark, stream_pm25_alerts
 
 COLUMNS = (
     "location string, parameter string, utc_ts timestamp, value double, country string, city string, "
@@ -84,9 +84,9 @@ def test_calibration_finds_the_line_between_sensor_and_monitor(spark):
     assert r.rmse_calibrated == pytest.approx(10.0)
 
 
-def _deliver(tree, name, value):
+def _deliver(tree, name, value, time="00:00"):
     os.makedirs(f"{tree}/2020-01-19", exist_ok=True)
-    line = '{"date":{"utc":"2020-01-19T00:00:00.000Z","local":"2020-01-19T00:00:00+00:00"},"parameter":"pm25","location":"a","value":%s}\n' % value
+    line = '{"date":{"utc":"2020-01-19T%s:00.000Z","local":"2020-01-19T00:00:00+00:00"},"parameter":"pm25","location":"a","value":%s}\n' % (time, value)
     with open(f"{tree}/2020-01-19/{name}.gz", "wb") as f:
         f.write(gzip.compress(line.encode()))
 
@@ -101,6 +101,23 @@ def test_each_alert_is_emitted_once(spark):
     assert [r.max_value for r in read_peaks(spark, peaks).collect()] == [400.0]
 
 
+def test_hourly_means_close_after_the_allowed_lateness(spark):
+    work = tempfile.mkdtemp(prefix="hourly-")
+    arrivals = [
+        [("a", 10, "00:10"), ("b", 20, "00:50"), ("c", 7, "01:10")],
+        # Late by less than six hours: still counted.
+        [("d", 60, "00:20"), ("e", 1, "08:00")],
+        # Hours 0 and 1 are closed by now, so this row is dropped.
+        [("f", 999, "00:30"), ("g", 3, "08:30"), ("h", 5, "20:00")],
+    ]
+    for files in arrivals:
+        for name, value, time in files:
+            _deliver(f"{work}/source", name, value, time)
+        stream_hourly_average_watermark(spark, f"{work}/source", f"{work}/out", f"{work}/checkpoint")
+    got = sorted((r.window_start.hour, r.avg_value, r.n_values) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(0, 30.0, 3), (1, 7.0, 1), (8, 2.0, 2)]
+
+
 def test_merging_a_day_reads_only_its_dates(spark):
     path = tempfile.mkdtemp(prefix="table-") + "/table"
     days = spark.range(5).select("id", F.date_add(F.lit(dt.date(2020, 1, 1)), F.col("id").cast("int")).alias(upsert.PARTITION))
