@@ -21,13 +21,14 @@ def delivery_latency_by_source(lines: DataFrame, objects: DataFrame) -> DataFram
     ``last_modified``, and the share delivered more than 24 hours late.
 
     Latencies are whole seconds, so the per-value counts behind the exact
-    quantiles stay small however many lines a source sends.
+    quantiles stay small however many lines a source sends.  The two columns needed are
+    stored once, as they are read several times.
     """
     files = broadcast_if_small(objects.select("object_key", "last_modified"))
     rows = keyed_rows(lines).join(files, "object_key").select(
         "sourceName",
         ((F.unix_seconds("last_modified") - F.unix_seconds("utc_ts")) / 3600.0).alias("value"),
-    )
+    ).checkpoint()
     q = nearest_rank_quantiles(rows, "sourceName", LATENCY_QUANTILES)
     late = rows.groupBy("sourceName").agg((F.count_if(F.col("value") > 24) / F.count(F.lit(1))).alias("share_over_24h"))
     return q.join(late, q["sourceName"].eqNullSafe(late["sourceName"])).select(

@@ -142,7 +142,9 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attribution_sources(spark: SparkSession, root: str) -> DataFrame:
-    return quality.attribution_sources(measurements(spark, root))
+    work_dir(spark)
+    # Names and addresses are counted apart, so the two columns are parsed once and stored.
+    return quality.attribution_sources(measurements(spark, root).select("location", "attribution").checkpoint())
 
 
 def averaging_period_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -426,6 +428,7 @@ def report_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_latency_by_source(spark: SparkSession, root: str) -> DataFrame:
+    work_dir(spark)
     return delivery.delivery_latency_by_source(lines(spark, root), objects(spark, root))
 
 
