@@ -33,11 +33,18 @@ _SPACE, _LETTER, _NUMBER, _OTHER = 0, 1, 2, 3
 
 @lru_cache(1)
 def _kinds() -> np.ndarray:
-    """The kind of every code point: white space, letter, number or other."""
-    from unicodedata import category
+    """The kind of every code point: white space, letter, number or other.
 
-    by_category = {"L": _LETTER, "N": _NUMBER}
-    kinds = np.fromiter((by_category.get(category(chr(c))[0], _OTHER) for c in range(0x110000)), np.uint8, 0x110000)
+    Letters and numbers are those of tiktoken's own patterns, as Python may know an older Unicode: what matches none of a pattern isn't encoded.
+    """
+    import tiktoken
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds = np.full(0x110000, _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = bytes(probe.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     kinds[_SPACES] = _SPACE
     return kinds
 

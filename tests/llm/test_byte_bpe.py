@@ -63,3 +63,10 @@ def test_ids_of_real_documents(spark, data_dir, path, both):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     for r in docs.select("text", codec.encode(F.col("text")).alias("ids")).collect():
         assert hashlib.sha256(str(r.ids).encode()).digest() == hashlib.sha256(str(both[1].encode_ordinary(r.text or "")).encode()).digest()
+
+
+def test_every_character_is_cut_as_the_library_does(both):
+    own, library = both
+    known = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and not 0x30000 <= c < 0xE0000]
+    texts = ["".join(f"a{chr(c)}1" for c in known[i : i + 2000]) for i in range(0, len(known), 2000)]
+    assert _encode(own, texts) == [library.encode_ordinary(t) for t in texts]
