@@ -3,9 +3,9 @@
 A text is seen as its runs of five words, each labelled with how often it has
 occurred before.  A sketch is the hash of the three runs with the smallest random
 values, in the order in which they stand in the text, so equal sketches point to
-texts that share runs in the same order.  Texts that share a sketch are compared
-by aligning their runs within a band around the diagonal.  Similar texts that no sketch
-brought together are found by an exact join on their rarest runs.
+texts that share runs in the same order.  Of the texts that share a sketch, each is compared with
+the most central one by aligning their runs within a band around the diagonal.  Similar texts
+that this leaves in different classes are found by an exact join on their rarest runs.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ PICKED = 3
 # Common runs are known from one in so many texts.  They come last in the order of runs, which changes the work but not the result.
 SAMPLED = 16
 MOST_COMMON_RUNS = 1 << 20
-# Texts with one run are dealt out in parts of this size.
+# Rounds of comparing texts with a central one of their group; the exact join finds the links that they leave out.
+ROUNDS = 2
+# Texts that meet in one run or one central text are dealt out in parts of this size.
 PART_TEXTS = 1000
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -184,32 +186,62 @@ def _digest() -> Column:
     return F.md5(F.coalesce(F.col("text"), F.lit("")))
 
 
+def _parts(size: Column) -> Column:
+    return F.ceil(size / PART_TEXTS).cast("int")
+
+
+def _part_of(digest: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(digest), F.col(parts)).cast("int").alias("part")
+
+
+def _all_parts(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias("part")
+
+
 def _compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """``pairs`` (``digest``, ``other``) with their ``similarity``."""
+    """``pairs`` (``digest``, ``other``) with their ``similarity``.
+
+    Many pairs may have one ``other``, so its text is sent to each part of them.
+    """
     compare = F.arrow_udf(_compare, returnType="double").asNondeterministic()
-    pairs = pairs.join(bodies, "digest").join(bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
+    sizes = pairs.groupBy("other").agg(_parts(F.count("*")).alias("parts"))
+    others = bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")).join(sizes, "other")
+    pairs = pairs.join(sizes, "other").select("digest", "other", _part_of("digest", "parts"))
+    pairs = pairs.join(others.select("other", "other_text", _all_parts("parts")), ["other", "part"]).join(bodies, "digest")
     return _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
 
 
 def _pairs_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of ``texts`` (``digest``, ``class``, ``n`` runs, the ``rare`` ones) of different classes that share enough rare runs to be similar."""
-    runs = texts.select("digest", "class", "n", F.explode("rare").alias("run"))
-    of = F.xxhash64("class")
-    shared = runs.groupBy("run").agg(F.min(of).alias("a"), F.max(of).alias("b")).where(F.col("a") != F.col("b")).select("run")
+    """All pairs of ``texts`` (``digest``, ``class``, ``n`` runs, the ``rare`` ones in order) of different classes that may be similar.
+
+    The first run that two similar texts share, in the one order of all runs, stands so early in both that enough runs follow.
+    In the shorter text it is therefore among fewer first runs than in the longer one.
+    """
+    runs = texts.select("digest", "class", "n", F.posexplode("rare").alias("at", "run"))
+    left = F.col("n") - F.col("at")
+    runs = runs.withColumn("early", left >= 2 * similarity / (1 + similarity) * F.col("n") - 1e-9)
+    of = F.hash("class")
+    shared = runs.groupBy("run").agg(F.min(of).alias("a"), F.max(of).alias("b"), F.max("early").alias("early")).where("a != b and early").select("run")
     runs = _stored(runs.join(broadcast_if_small(_stored(shared, "shared-runs")), "run"), "runs-between-classes")
     # Of two texts of different classes, one at least is outside the class that has most texts with the run.
-    main = runs.groupBy("run", "class").count().groupBy("run").agg(F.max(F.struct("count", "class"))["class"].alias("main"), F.sum("count").alias("size"))
-    runs = runs.join(main, "run").withColumn("parts", F.ceil(F.col("size") / PART_TEXTS).cast("int"))
-    one = runs.where(F.col("class") != F.col("main")).select("run", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("digest", "n").alias("a"), F.col("class").alias("a_class"))
-    two = runs.select("run", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int").alias("part"), F.struct("digest", "n").alias("b"), F.col("class").alias("b_class"), "main")
-    a, b = F.col("a.n"), F.col("b.n")
-    once = (F.col("b_class") == F.col("main")) | (F.col("a.digest") < F.col("b.digest"))
-    pairs = one.join(two, ["run", "part"]).where((F.col("a_class") != F.col("b_class")) & once & (F.least(a, b) >= similarity * F.greatest(a, b) - 1e-9))
-    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
-    # Runs that aren't among the rare ones of both can add so many at most.
-    others = F.ceil(similarity * F.greatest(a, b) - 1e-9) - 1
-    enough = F.col("count") + others >= similarity / (1 + similarity) * (a + b) - 1e-9
-    return pairs.where(enough).select(F.col("a.digest").alias("digest"), F.col("b.digest").alias("other"))
+    main = runs.groupBy("run", "class").count().groupBy("run").agg(F.max(F.struct("count", "class"))["class"].alias("main"), _parts(F.sum("count")).alias("parts"))
+    runs = runs.join(main, "run").withColumn("outside", F.col("class") != F.col("main"))
+    text = F.struct("digest", "class", "n", left.alias("left"))
+    early = runs.where("early")
+    found = None
+    for few, many, short, long in (
+        (early.where("outside"), runs, "few", "many"),
+        (runs.where("outside"), early.where("not outside"), "many", "few"),
+    ):
+        few = few.select("run", text.alias("few"), _all_parts("parts"))
+        many = many.select("run", text.alias("many"), _part_of("digest", "parts"))
+        a, b = F.col(short), F.col(long)
+        enough = F.least(a["left"], b["left"]) >= similarity / (1 + similarity) * (a["n"] + b["n"]) - 1e-9
+        fits = (a["class"] != b["class"]) & (a["n"] <= b["n"]) & (a["n"] >= similarity * b["n"] - 1e-9) & enough
+        pairs = few.join(many, ["run", "part"]).where(fits)
+        pairs = pairs.select(F.least(a["digest"], b["digest"]).alias("digest"), F.greatest(a["digest"], b["digest"]).alias("other"))
+        found = pairs if found is None else found.unionByName(pairs)
+    return found.distinct()
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -218,11 +250,10 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
     Returns the documents (``doc_id``, ``digest`` of the text), and for each text that is similar
     to another one its ``digest`` and ``class``, the smallest digest of its group.
 
-    In each group of texts with one sketch, texts are compared with two of them only, so a group of any size costs
-    a number of comparisons in proportion.  One is the hub, which shares most sketches with others: where copies
-    were made of one text and then changed, it is the one that is closest to all.  The other is the open text that shares fewest.
-    Texts that are similar to the hub are settled, the others stay open.  While a group has open texts, all its texts but those
-    two go on to smaller groups, which share one more sketch; there, open texts meet settled ones too.
+    In each group of texts with one sketch, all are compared with its hub only, so a group of any size costs
+    a number of comparisons in proportion.  The hub is the text that shares most sketches with others: where copies
+    were made of one text and then changed, it is the one that is closest to all.  Texts that are similar to no hub
+    choose hubs among themselves in the next round.
     Links that this leaves out between the classes found are added by an exact join, so no similar texts are in different classes.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_runs(docs))
@@ -233,49 +264,26 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
 
     signed = docs.select("doc_id", _digest().alias("digest"), text_function(sign, "keys array<bigint>, rare array<bigint>, n int")(F.col("text")).alias("s"))
     members = _stored(signed.select("doc_id", "digest", "s.*"), "sketches")
-    texts = members.where(F.size("keys") > 0).groupBy("digest").agg(F.first("keys").alias("keys"))
-    groups = texts.select("digest", "keys", F.posexplode("keys").alias("k", "key"))
-    shared = groups.groupBy("key").count().where(F.col("count") > 1)
-    groups = _stored(groups.join(shared, "key"), "shared-sketches")
-    ties = groups.groupBy("digest").agg(F.sum("count").alias("ties"))
-    groups = groups.join(ties, "digest").select("digest", "keys", "ties", "k", "key", F.lit(True).alias("open"))
-    judged, bodies, level = None, None, 1
-    while True:
-        hub = F.max(F.struct(~F.col("open"), "ties", "digest"))["digest"]
-        far = F.min(F.when(F.col("open"), F.struct("ties", "digest")))["digest"]
-        ends = groups.groupBy("key").agg(hub.alias("hub"), far.alias("far"), F.count("*").alias("n"))
-        groups = _stored(groups.join(ends.where((F.col("n") > 1) & F.col("far").isNotNull()).drop("n"), "key"), "groups")
-        if groups.isEmpty():
-            break
-        if bodies is None:
-            bodies = _bodies(docs, groups.select("digest").distinct())
-        pairs = groups.select("digest", F.explode(F.array("far", F.when(F.col("open"), F.col("hub")))).alias("other")).where(F.col("digest") != F.col("other"))
-        pairs = pairs.select(F.least("digest", "other").alias("digest"), F.greatest("digest", "other").alias("other")).distinct()
-        if judged is not None:
-            pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
-        new = _compared(pairs, bodies)
-        judged = new if judged is None else judged.unionByName(new)
-        links = judged.where(F.col("similarity") >= similarity)
-        links = links.select("digest", F.col("other").alias("hub")).unionByName(links.select(F.col("other").alias("digest"), F.col("digest").alias("hub")))
-        rest = groups.where((F.col("digest") != F.col("hub")) & (F.col("digest") != F.col("far")))
-        rest = rest.join(links.withColumn("near", F.lit(True)), ["digest", "hub"], "left")
-        rest = rest.withColumn("open", F.col("open") & F.col("near").isNull()).drop("hub", "far", "near")
-        # Each row goes on with the sketch that follows its own, so rows never multiply; at the end, groups only lose their two texts.
-        more = F.xxhash64("key", F.get("keys", (F.col("k") + level) % SKETCHES)) if level < SKETCHES else F.col("key")
-        groups = rest.withColumn("key", more)
-        level += 1
-    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
+    common.unpersist()
+    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first(F.struct("keys", "rare", "n")).alias("s"))
+    texts = _stored(texts.select("digest", "s.*"), "distinct-texts")
     members = members.select("doc_id", "digest")
-    if judged is None:
-        classes = members.select("digest", F.col("digest").alias("class")).limit(0)
-    else:
-        edges = judged.where(F.col("similarity") >= similarity).select(F.col("digest").alias("src"), F.col("other").alias("dst"))
-        classes = component_labels(edges).select(F.col("id").alias("digest"), F.col("label").alias("class"))
+    groups = texts.select("digest", F.explode("keys").alias("key"))
+    shared = groups.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    groups = _stored(groups.join(shared, "key"), "shared-sketches")
+    bodies = _bodies(docs, groups.select("digest").distinct())
+    groups = groups.join(groups.groupBy("digest").agg(F.sum("size").alias("ties")), "digest").drop("size")
+    links = None
+    for _ in range(ROUNDS):
+        hubs = groups.groupBy("key").agg(F.max(F.struct("ties", "digest"))["digest"].alias("other"))
+        groups = _stored(groups.join(hubs, "key").where(F.col("digest") != F.col("other")), "groups")
+        new = _compared(_stored(groups.select("digest", "other").distinct(), "pairs-with-hubs"), bodies).where(F.col("similarity") >= similarity).select("digest", "other")
+        links = new if links is None else links.unionByName(new)
+        linked = new.select("digest").unionByName(new.select(F.col("other").alias("digest"))).distinct()
+        groups = groups.join(linked, "digest", "left_anti").drop("other")
+    classes = component_labels(links.toDF("src", "dst")).select(F.col("id").alias("digest"), F.col("label").alias("class"))
     own = F.coalesce("class", "digest").alias("class")
-    pairs = _pairs_between_classes(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), similarity)
-    if judged is not None:
-        pairs = pairs.join(judged.select("digest", "other"), ["digest", "other"], "left_anti")
-    pairs = _stored(pairs, "pairs-between-classes")
+    pairs = _stored(_pairs_between_classes(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), similarity), "pairs-between-classes")
     if pairs.isEmpty():
         return members, classes
     ends = pairs.select("digest").unionByName(pairs.select(F.col("other").alias("digest"))).distinct()
