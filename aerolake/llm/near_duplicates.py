@@ -35,6 +35,8 @@ MOST_COMMON_RUNS = 1 << 20
 ROUNDS = 2
 # Texts that meet in one run or one central text are dealt out in parts of this size.
 PART_TEXTS = 1000
+# Ranges of run hashes whose runs are counted in each text.
+RANGES = 64
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -113,6 +115,12 @@ def _rarest(g: np.ndarray, row: np.ndarray, rows: int, common: np.ndarray, simil
     return _lists(run[order][rank < np.repeat(size, n)], size)
 
 
+def _spread(g: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """How many runs of each row lie in each range of hashes.  Two texts can't share more of a range than either has."""
+    counts = np.bincount(row * RANGES + (g >> np.uint64(58)).astype(np.int64), minlength=rows * RANGES)
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * RANGES, pa.int32()), pa.array(counts, pa.int32()))
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared runs over all runs of two texts, where shared runs must stand in the same order.
 
@@ -244,6 +252,15 @@ def _pairs_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
     return found.distinct()
 
 
+def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` that can be similar by the ``spread`` of their runs."""
+    one = texts.select("digest", "n", "spread")
+    other = texts.select(F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
+    shared = F.aggregate(F.zip_with("spread", "other_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    enough = shared >= similarity / (1 + similarity) * (F.col("n") + F.col("other_n")) - 1e-9
+    return pairs.join(one, "digest").join(other, "other").where(enough).select("digest", "other")
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Group the distinct texts of ``docs`` (``doc_id``, ``text``) that are near duplicates of each other.
 
@@ -260,12 +277,14 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
 
     def sign(s: Slice) -> dict:
         g, row = labelled_runs(s)
-        return {"keys": _sketch(g, row, s.rows), "rare": _rarest(g, row, s.rows, common.value, similarity), "n": np.bincount(row, minlength=s.rows)}
+        rare = _rarest(g, row, s.rows, common.value, similarity)
+        return {"keys": _sketch(g, row, s.rows), "rare": rare, "spread": _spread(g, row, s.rows), "n": np.bincount(row, minlength=s.rows)}
 
-    signed = docs.select("doc_id", _digest().alias("digest"), text_function(sign, "keys array<bigint>, rare array<bigint>, n int")(F.col("text")).alias("s"))
+    sign = text_function(sign, "keys array<bigint>, rare array<bigint>, spread array<int>, n int")
+    signed = docs.select("doc_id", _digest().alias("digest"), sign(F.col("text")).alias("s"))
     members = _stored(signed.select("doc_id", "digest", "s.*"), "sketches")
     common.unpersist()
-    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first(F.struct("keys", "rare", "n")).alias("s"))
+    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first(F.struct("keys", "rare", "spread", "n")).alias("s"))
     texts = _stored(texts.select("digest", "s.*"), "distinct-texts")
     members = members.select("doc_id", "digest")
     groups = texts.select("digest", F.explode("keys").alias("key"))
@@ -283,7 +302,8 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         groups = groups.join(linked, "digest", "left_anti").drop("other")
     classes = component_labels(links.toDF("src", "dst")).select(F.col("id").alias("digest"), F.col("label").alias("class"))
     own = F.coalesce("class", "digest").alias("class")
-    pairs = _stored(_pairs_between_classes(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), similarity), "pairs-between-classes")
+    classed = _stored(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), "texts-with-class")
+    pairs = _stored(_likely(_pairs_between_classes(classed, similarity), texts, similarity), "pairs-between-classes")
     if pairs.isEmpty():
         return members, classes
     ends = pairs.select("digest").unionByName(pairs.select(F.col("other").alias("digest"))).distinct()
