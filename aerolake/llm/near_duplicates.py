@@ -35,6 +35,8 @@ MOST_COMMON_RUNS = 1 << 20
 ROUNDS = 2
 # Texts that meet in one run or one central text are dealt out in parts of this size.
 PART_TEXTS = 1000
+# Up to so many hashes of runs (about 50 MB) are sent to every executor; more are joined by a shuffle.
+SENT_RUNS = 1 << 20
 # Ranges of run hashes whose runs are counted in each text.
 RANGES = 64
 
@@ -184,22 +186,22 @@ def _common_runs(docs: DataFrame) -> np.ndarray:
     return np.sort(counts.where(F.col("count") >= least).select("run").toArrow().column("run").to_numpy().view(np.uint64))
 
 
-def _bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``digest`` and ``text`` of the distinct texts whose digest is in ``wanted``."""
-    found = docs.select(_digest().alias("digest"), "text").join(wanted, "digest", "left_semi")
-    return _stored(found.groupBy("digest").agg(F.first("text").alias("text")), "texts")
-
-
 def _digest() -> Column:
     return F.md5(F.coalesce(F.col("text"), F.lit("")))
 
 
+def _bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``no`` and ``text`` of the texts in ``wanted`` (``digest``, ``no``)."""
+    found = docs.select(_digest().alias("digest"), "text").join(broadcast_if_small(_stored(wanted, "wanted-texts")), "digest")
+    return _stored(found.groupBy("no").agg(F.first("text").alias("text")), "texts")
+
+
 def _parts(size: Column) -> Column:
     return F.ceil(size / PART_TEXTS).cast("int")
 
 
-def _part_of(digest: str, parts: str) -> Column:
-    return F.pmod(F.xxhash64(digest), F.col(parts)).cast("int").alias("part")
+def _part_of(no: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(no), F.col(parts)).cast("int").alias("part")
 
 
 def _all_parts(parts: str) -> Column:
@@ -207,65 +209,64 @@ def _all_parts(parts: str) -> Column:
 
 
 def _compared(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """``pairs`` (``digest``, ``other``) with their ``similarity``.
+    """``pairs`` (``no``, ``other``) with their ``similarity``.
 
     Many pairs may have one ``other``, so its text is sent to each part of them.
     """
     compare = F.arrow_udf(_compare, returnType="double").asNondeterministic()
     sizes = pairs.groupBy("other").agg(_parts(F.count("*")).alias("parts"))
-    others = bodies.select(F.col("digest").alias("other"), F.col("text").alias("other_text")).join(sizes, "other")
-    pairs = pairs.join(sizes, "other").select("digest", "other", _part_of("digest", "parts"))
-    pairs = pairs.join(others.select("other", "other_text", _all_parts("parts")), ["other", "part"]).join(bodies, "digest")
-    return _stored(pairs.select("digest", "other", compare("text", "other_text").alias("similarity")), "pairs")
+    others = bodies.select(F.col("no").alias("other"), F.col("text").alias("other_text")).join(sizes, "other")
+    pairs = pairs.join(sizes, "other").select("no", "other", _part_of("no", "parts"))
+    pairs = pairs.join(others.select("other", "other_text", _all_parts("parts")), ["other", "part"]).join(bodies, "no")
+    return _stored(pairs.select("no", "other", compare("text", "other_text").alias("similarity")), "pairs")
 
 
 def _pairs_between_classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of ``texts`` (``digest``, ``class``, ``n`` runs, the ``rare`` ones in order) of different classes that may be similar.
+    """All pairs of ``texts`` (``no``, ``class``, ``n`` runs, the ``rare`` ones in order) of different classes that may be similar.
 
     The first run that two similar texts share, in the one order of all runs, stands so early in both that enough runs follow.
     In the shorter text it is therefore among fewer first runs than in the longer one.
     """
-    runs = texts.select("digest", "class", "n", F.posexplode("rare").alias("at", "run"))
+    runs = texts.select("no", "class", "n", F.posexplode("rare").alias("at", "run"))
     left = F.col("n") - F.col("at")
-    runs = runs.withColumn("early", left >= 2 * similarity / (1 + similarity) * F.col("n") - 1e-9)
-    of = F.hash("class")
-    shared = runs.groupBy("run").agg(F.min(of).alias("a"), F.max(of).alias("b"), F.max("early").alias("early")).where("a != b and early").select("run")
-    runs = _stored(runs.join(broadcast_if_small(_stored(shared, "shared-runs")), "run"), "runs-between-classes")
+    early = left >= 2 * similarity / (1 + similarity) * F.col("n") - 1e-9
+    shared = runs.groupBy("run").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.max(early).alias("early")).where("a != b and early").select("run")
+    runs = _stored(runs.join(broadcast_if_small(_stored(shared, "shared-runs"), SENT_RUNS), "run"), "runs-between-classes")
     # Of two texts of different classes, one at least is outside the class that has most texts with the run.
     main = runs.groupBy("run", "class").count().groupBy("run").agg(F.max(F.struct("count", "class"))["class"].alias("main"), _parts(F.sum("count")).alias("parts"))
     runs = runs.join(main, "run").withColumn("outside", F.col("class") != F.col("main"))
-    text = F.struct("digest", "class", "n", left.alias("left"))
-    early = runs.where("early")
+    text = F.struct("no", "class", "n", left.alias("left"))
     found = None
     for few, many, short, long in (
-        (early.where("outside"), runs, "few", "many"),
-        (runs.where("outside"), early.where("not outside"), "many", "few"),
+        (runs.where(early & F.col("outside")), runs, "few", "many"),
+        (runs.where("outside"), runs.where(early & ~F.col("outside")), "many", "few"),
     ):
         few = few.select("run", text.alias("few"), _all_parts("parts"))
-        many = many.select("run", text.alias("many"), _part_of("digest", "parts"))
+        many = many.select("run", text.alias("many"), _part_of("no", "parts"))
         a, b = F.col(short), F.col(long)
         enough = F.least(a["left"], b["left"]) >= similarity / (1 + similarity) * (a["n"] + b["n"]) - 1e-9
         fits = (a["class"] != b["class"]) & (a["n"] <= b["n"]) & (a["n"] >= similarity * b["n"] - 1e-9) & enough
         pairs = few.join(many, ["run", "part"]).where(fits)
-        pairs = pairs.select(F.least(a["digest"], b["digest"]).alias("digest"), F.greatest(a["digest"], b["digest"]).alias("other"))
+        pairs = pairs.select(F.least(a["no"], b["no"]).alias("no"), F.greatest(a["no"], b["no"]).alias("other"))
         found = pairs if found is None else found.unionByName(pairs)
     return found.distinct()
 
 
 def _likely(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` that can be similar by the ``spread`` of their runs."""
-    one = texts.select("digest", "n", "spread")
-    other = texts.select(F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
+    one = texts.select("no", "n", "spread")
+    other = texts.select(F.col("no").alias("other"), F.col("n").alias("other_n"), F.col("spread").alias("other_spread"))
     shared = F.aggregate(F.zip_with("spread", "other_spread", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
     enough = shared >= similarity / (1 + similarity) * (F.col("n") + F.col("other_n")) - 1e-9
-    return pairs.join(one, "digest").join(other, "other").where(enough).select("digest", "other")
+    return pairs.join(one, "no").join(other, "other").where(enough).select("no", "other")
+
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("no").unionByName(pairs.select(F.col("other").alias("no"))).distinct()
 
-def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Group the distinct texts of ``docs`` (``doc_id``, ``text``) that are near duplicates of each other.
 
-    Returns the documents (``doc_id``, ``digest`` of the text), and for each text that is similar
-    to another one its ``digest`` and ``class``, the smallest digest of its group.
+def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Each document of ``docs`` (``doc_id``, ``text``) with the ``digest`` of its text and its ``class``, the number of its group of near duplicates.
 
     In each group of texts with one sketch, all are compared with its hub only, so a group of any size costs
     a number of comparisons in proportion.  The hub is the text that shares most sketches with others: where copies
@@ -281,39 +282,35 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataF
         return {"keys": _sketch(g, row, s.rows), "rare": rare, "spread": _spread(g, row, s.rows), "n": np.bincount(row, minlength=s.rows)}
 
     sign = text_function(sign, "keys array<bigint>, rare array<bigint>, spread array<int>, n int")
-    signed = docs.select("doc_id", _digest().alias("digest"), sign(F.col("text")).alias("s"))
-    members = _stored(signed.select("doc_id", "digest", "s.*"), "sketches")
+    signed = docs.select(_digest().alias("digest"), sign(F.col("text")).alias("s"))
+    texts = signed.groupBy("digest").agg(F.first("s").alias("s"))
+    # Numbers are shorter than digests; they hold because the table is stored.
+    texts = _stored(texts.select(F.monotonically_increasing_id().alias("no"), "digest", "s.*"), "distinct-texts")
     common.unpersist()
-    texts = members.where(F.col("n") > 0).groupBy("digest").agg(F.first(F.struct("keys", "rare", "spread", "n")).alias("s"))
-    texts = _stored(texts.select("digest", "s.*"), "distinct-texts")
-    members = members.select("doc_id", "digest")
-    groups = texts.select("digest", F.explode("keys").alias("key"))
+    names = texts.select("digest", "no")
+    groups = texts.select("no", F.explode("keys").alias("key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     groups = _stored(groups.join(shared, "key"), "shared-sketches")
-    bodies = _bodies(docs, groups.select("digest").distinct())
-    groups = groups.join(groups.groupBy("digest").agg(F.sum("size").alias("ties")), "digest").drop("size")
+    ties = groups.groupBy("no").agg(F.sum("size").alias("ties"))
+    bodies = _bodies(docs, names.join(ties, "no", "left_semi"))
+    groups = groups.join(ties, "no").drop("size")
     links = None
     for _ in range(ROUNDS):
-        hubs = groups.groupBy("key").agg(F.max(F.struct("ties", "digest"))["digest"].alias("other"))
-        groups = _stored(groups.join(hubs, "key").where(F.col("digest") != F.col("other")), "groups")
-        new = _compared(_stored(groups.select("digest", "other").distinct(), "pairs-with-hubs"), bodies).where(F.col("similarity") >= similarity).select("digest", "other")
+        hubs = groups.groupBy("key").agg(F.max(F.struct("ties", "no"))["no"].alias("other"))
+        groups = _stored(groups.join(hubs, "key").where(F.col("no") != F.col("other")), "groups")
+        new = _compared(_stored(groups.select("no", "other").distinct(), "pairs-with-hubs"), bodies).where(F.col("similarity") >= similarity).select("no", "other")
         links = new if links is None else links.unionByName(new)
-        linked = new.select("digest").unionByName(new.select(F.col("other").alias("digest"))).distinct()
-        groups = groups.join(linked, "digest", "left_anti").drop("other")
-    classes = component_labels(links.toDF("src", "dst")).select(F.col("id").alias("digest"), F.col("label").alias("class"))
-    own = F.coalesce("class", "digest").alias("class")
-    classed = _stored(texts.join(classes, "digest", "left").select("digest", own, "n", "rare"), "texts-with-class")
+        groups = groups.join(_ends(new), "no", "left_anti").drop("other")
+    labels = component_labels(links.toDF("src", "dst")).select(F.col("id").alias("no"), F.col("label").alias("class"))
+    classed = texts.join(broadcast_if_small(_stored(labels, "classes")), "no", "left").withColumn("class", F.coalesce("class", "no"))
+    classes = classed.select("no", "digest", "class")
     pairs = _stored(_likely(_pairs_between_classes(classed, similarity), texts, similarity), "pairs-between-classes")
-    if pairs.isEmpty():
-        return members, classes
-    ends = pairs.select("digest").unionByName(pairs.select(F.col("other").alias("digest"))).distinct()
-    links = _compared(pairs, _bodies(docs, ends)).where(F.col("similarity") >= similarity)
+    links = _compared(pairs, _bodies(docs, names.join(_ends(pairs), "no", "left_semi"))).where(F.col("similarity") >= similarity)
     # Classes with a link become one, single texts included.
-    ends = ends.join(classes, "digest", "left").select("digest", own)
-    links = links.join(ends.withColumnRenamed("class", "src"), "digest").join(ends.select(F.col("digest").alias("other"), F.col("class").alias("dst")), "other")
-    merged = component_labels(links.select("src", "dst")).select(F.col("id").alias("class"), F.col("label").alias("whole"))
-    all_classes = classes.unionByName(merged.select(F.col("class").alias("digest"), "class")).distinct()
-    return members, all_classes.join(merged, "class", "left").select("digest", F.coalesce("whole", "class").alias("class"))
+    src, dst = classes.select("no", F.col("class").alias("src")), classes.select(F.col("no").alias("other"), F.col("class").alias("dst"))
+    merged = component_labels(links.join(src, "no").join(dst, "other").select("src", "dst")).select(F.col("id").alias("class"), F.col("label").alias("whole"))
+    classes = classes.join(merged, "class", "left").select("digest", F.coalesce("whole", "class").alias("class"))
+    return docs.select("doc_id", _digest().alias("digest")).join(classes, "digest")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -321,8 +318,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     Equal texts are one group, texts without words included.  A null text counts as empty.
     """
-    members, classes = text_classes(docs, similarity)
-    rows = members.join(classes, "digest", "left").select("doc_id", F.coalesce("class", "digest").alias("class"))
+    rows = text_classes(docs, similarity)
     sizes = rows.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return rows.join(sizes, "class").select("doc_id", "class_id", "class_size")
 
@@ -333,9 +329,8 @@ def keep_one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Of repeated rows with that id, one stays.  Rows with a null id come last.
     """
     columns = docs.columns
-    members, classes = text_classes(docs, similarity)
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest")
-    kept = members.join(classes, "digest", "left").groupBy(F.coalesce("class", "digest").alias("class")).agg(F.min(order).alias("best"))
+    kept = text_classes(docs, similarity).groupBy("class").agg(F.min(order).alias("best"))
     kept = kept.select(F.col("best.doc_id").alias("kept_id"), F.col("best.digest").alias("kept_digest"))
     rows = docs.select(F.struct(*[docs[c] for c in columns]).alias("row"), docs["doc_id"].alias("id"), F.md5(F.coalesce(docs["text"], F.lit(""))).alias("digest"))
     rows = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
