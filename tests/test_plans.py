@@ -24,6 +24,11 @@ def test_each_line_is_parsed_once(spark, data_dir):
     assert plan.count("from_json") == 1
 
 
+def test_bad_lines_are_found_in_one_scan(spark, data_dir):
+    plan = jobs.quarantine_bad_lines(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     sf = os.path.join(data_dir, "sf0.001")
     plan = _plan(jobs.source_day_inventory(spark, sf))
