@@ -155,6 +155,25 @@ def test_no_link_within_a_family_is_lost(spark):
     assert not lost
 
 
+def test_classes_do_not_depend_on_the_runs_taken_as_common(spark, monkeypatch):
+    """Changed copies of five texts, all made up."""
+    r = np.random.default_rng(11)
+    texts = []
+    for i in range(60):
+        copy = prose(60 + i % 5, 200).split(" ")
+        for at in r.integers(0, 200, 2 + i % 5):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    runs = np.unique(np.concatenate([labelled_runs(next(slices(pa.array([t]))))[0] for t in texts]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for common in (runs[:0], runs[::3]):
+        monkeypatch.setattr("aerolake.llm.near_duplicates._common_runs", lambda _, common=common: common)
+        found.append(sorted(near_duplicate_classes(docs).collect()))
+    assert found[0] == found[1]
+    assert len({x.class_id for x in found[0]}) < 60
+
+
 def test_aligned_similarity():
     a = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(a, a) == 1
