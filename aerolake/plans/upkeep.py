@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators.reports import write_report
@@ -74,6 +74,16 @@ def repair_raw_zone(spark: SparkSession, source_root: str, raw_root: str) -> Dat
     return spark.createDataFrame(rows, "fetch_date date, n_source_lines long, n_missing_lines long")
 
 
+def may_name(source: str) -> Column:
+    """False for a line whose text alone shows that no field of it can be ``source``, so that it needn't be parsed.
+
+    In JSON, printable ASCII is written as it is or by an escape of its own; any other text may hide behind any escape.
+    """
+    plain = source.isascii() and source.isprintable() and not set(source) & {'"', "\\"}
+    line = F.col("line")
+    return line.contains(source) | (line.rlike(r"\\(?:u00[0-7]|/)") if plain else line.contains("\\"))
+
+
 def withdraw_source(spark: SparkSession, raw_root: str, reports: Sequence[str], source: str) -> DataFrame:
     """Take every measurement of one provider out of the raw zone and the reports.
 
@@ -85,7 +95,8 @@ def withdraw_source(spark: SparkSession, raw_root: str, reports: Sequence[str],
     work_dir(spark)
     for root in {raw_root.rstrip("/"), *(path.rstrip("/").rsplit("/", 1)[0] for path in reports)}:
         finish_replacing(spark, root)
-    landed = parse_lines(ingest.read_raw_zone(spark, raw_root).withColumn("text", F.col("line")), keep=("fetch_date", "text"), keep_blank=True)
+    raw = ingest.read_raw_zone(spark, raw_root).select("fetch_date", F.col("line").alias("text"), F.when(may_name(source), F.col("line")).alias("line"))
+    landed = parse_lines(raw, keep=("fetch_date", "text"), keep_blank=True)
     lines = landed.select("fetch_date", F.col("text").alias("line"), F.col("sourceName").eqNullSafe(F.lit(source)).alias("gone"))
     # One small row for each day.
     days = lines.groupBy("fetch_date").agg(F.count("*").alias("n_lines"), F.count_if("gone").alias("n_removed")).collect()
