@@ -76,3 +76,29 @@ def test_command_line_report_job(spark):
     out = tempfile.mkdtemp(prefix="cli-out-")
     assert main(["build-reports", "--raw", raw, "--output_pm25", f"{out}/pm25", "--output_all_pm", f"{out}/all"]) == 0
     assert spark.read.parquet(f"{out}/pm25").count() == 1
+
+
+def test_merging_writes_few_files_for_each_date(spark, tmp_path):
+    from aerolake.plans import upsert
+
+    def rows(n, version):
+        return spark.range(n).selectExpr(
+            "concat('s', id) AS location", "'pm25' AS parameter", "timestamp'2020-01-20 10:00:00' AS utc_ts", f"{version} AS value",
+            f"timestamp_seconds({version}) AS _last_modified", "'k' AS _object_key", "id AS _line_no", "date'2020-01-20' AS _utc_date",
+        )
+
+    table = f"{tmp_path}/table"
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # The older copies come last and replace nothing.
+        for n, version in ((400, 2), (500, 3), (600, 1)):
+            upsert.merge_rows(spark, rows(n, version), table)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = spark.read.parquet(table).groupBy("value").count().collect()
+    assert {r.value: r["count"] for r in got} == {3: 500, 1: 100}
+    assert len([f for f in os.listdir(f"{table}/_utc_date=2020-01-20") if f.endswith(".parquet")]) <= 8
