@@ -18,6 +18,9 @@ from aerolake.schema import DEFAULT_END, DEFAULT_START, UGM3
 # Distances below a micrometre are none: rounding alone gives as much across the 180th meridian and at the poles.
 _SAME_PLACE_KM = 1e-9
 
+# Stations of a grid cell whose pairs one task works on, about.
+_HOSTS_OF_A_PART = 500
+
 
 def fixed_stations(d: DataFrame) -> DataFrame:
     """Stations (location, latitude, longitude) with valid latest coordinates that never reported as mobile."""
@@ -144,19 +147,44 @@ def station_neighbour_check(d: DataFrame, max_km: float = 50.0, min_neighbours:
     ).select("location", "local_date", "avg_value", "n_neighbours", "neighbour_median", "ratio")
 
 
+def _meeting_points(pairs: DataFrame, stations: DataFrame, max_km: float) -> DataFrame:
+    """Where the readings of each station meet those of its neighbours: (location, host, _band, _cell, _part), no row twice.
+
+    A pair meets in the grid cell of its ``location_b``, which is there as ``host``.  A cell with many of them has several
+    parts.  A station goes once to each part where it has a neighbour, however many it has there.
+    """
+    hosts = _in_cells(pairs.select(F.col("location_b").alias("location")).distinct().join(stations, "location"), max_km).select("location", "_band", "_cell")
+    parts = hosts.groupBy("_band", "_cell").agg(F.ceil(F.count("*") / _HOSTS_OF_A_PART).alias("_parts"))
+    hosts = hosts.join(parts, ["_band", "_cell"]).select("location", "_band", "_cell", F.pmod(F.xxhash64("location"), "_parts").alias("_part"))
+    guests = pairs.join(hosts.withColumnRenamed("location", "location_b"), "location_b").select(F.col("location_a").alias("location"), "_band", "_cell", "_part")
+    return hosts.withColumn("host", F.lit(True)).unionByName(guests.distinct().withColumn("host", F.lit(False)))
+
+
 def nearby_station_agreement(d: DataFrame, max_km: float = 50.0) -> DataFrame:
     """How well the simultaneous readings of nearby stations agree, per pair and pollutant.
 
-    Readings are common if pollutant, instant and unit are equal.  They meet by instant, so a busy pair is spread over tasks.
+    Readings are common if pollutant, instant and unit are equal.  A reading is sent to the few grid cells where its station has
+    neighbours, not to each neighbour.  All common readings of a pair meet in one cell and are summed up there.
     """
+    stations = station_registry(d).where(valid_coordinates("latitude", "longitude")).select("location", "latitude", "longitude").checkpoint()
+    points = _meeting_points(nearby_station_pairs(stations, max_km).select("location_a", "location_b"), stations, max_km).join(stations, "location")
     readings = d.where(F.col("value").isNotNull() & F.col("unit").isNotNull()).select("location", "parameter", "utc_ts", "unit", "value")
-    pairs = nearby_station_pairs(station_registry(d), max_km).select("location_a", "location_b")
-    left = pairs.join(readings.withColumnsRenamed({"location": "location_a", "value": "a"}), "location_a")
-    common = left.join(readings.withColumnsRenamed({"location": "location_b", "value": "b"}), ["location_b", "parameter", "utc_ts", "unit"])
-    return common.groupBy("location_a", "location_b", "parameter").agg(
+    meeting = ["_band", "_cell", "_part", "parameter"]
+    sent = readings.join(points, "location").repartition(*meeting)
+    reading = F.struct("location", "latitude", "longitude", "value")
+    # The stations of one part of a cell, and of its surroundings, at one instant.
+    instants = sent.groupBy(*meeting, "utc_ts", "unit").agg(
+        F.collect_list(F.when(~F.col("host"), reading)).alias("guests"), F.collect_list(F.when(F.col("host"), reading)).alias("hosts")
+    )
+    both = instants.select(*meeting, "guests", F.explode("hosts").alias("y")).select(*meeting, F.explode("guests").alias("x"), "y")
+    near = haversine_km("x.latitude", "x.longitude", "y.latitude", "y.longitude") <= max_km
+    common = both.where((F.col("x.location") < F.col("y.location")) & near).select(
+        *meeting, F.col("x.location").alias("location_a"), F.col("y.location").alias("location_b"), F.col("x.value").alias("a"), F.col("y.value").alias("b")
+    )
+    return common.groupBy(*meeting, "location_a", "location_b").agg(
         F.count("*").alias("n_common"), mean_value("a").alias("avg_a"), mean_value("b").alias("avg_b"),
         (F.count_if(F.col("a") == F.col("b")) / F.count("*")).alias("equal_share"), correlation("a", "b").alias("correlation"),
-    )
+    ).select("location_a", "location_b", "parameter", "n_common", "avg_a", "avg_b", "equal_share", "correlation")
 
 
 def _sql() -> dict[str, str]:

@@ -107,6 +107,26 @@ def test_agreement_of_two_monitors(spark):
     assert got["a", "c"].correlation is None
 
 
+def test_agreement_sends_readings_to_places_not_to_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(regional, "_HOSTS_OF_A_PART", 4)
+    chance = random.Random(3)
+    places = {f"s{i:02}": (chance.uniform(9.5, 10.5), 180 - chance.uniform(0, 1) if i % 2 else chance.uniform(0, 1) - 180) for i in range(30)}
+    values = {(s, h): float(chance.randrange(3)) for s in places for h in range(4) if chance.random() < 0.8}
+    d = readings(spark, [(s, *places[s], h, v) for (s, h), v in values.items()])
+    near = [(a, b) for a in places for b in places if a < b and km(places[a], places[b]) <= 50]
+    want = {(a, b): sum((a, h) in values and (b, h) in values for h in range(4)) for a, b in near}
+    got = regional.nearby_station_agreement(d).collect()
+    assert {(r.location_a, r.location_b): r.n_common for r in got} == {pair: n for pair, n in want.items() if n}
+    assert len(got) == len({(r.location_a, r.location_b) for r in got})
+
+    # A city of 40 stations has 780 pairs, but each station goes to one place, as host and as guest.
+    monkeypatch.setattr(regional, "_HOSTS_OF_A_PART", 500)
+    city = spark.range(40).selectExpr("concat('s', id) AS location", "10.0D + id / 10000 AS latitude", "20.0D AS longitude")
+    pairs = regional.nearby_station_pairs(city, 50.0)
+    assert pairs.count() == 780
+    assert regional._meeting_points(pairs, city, 50.0).count() <= 80
+
+
 def test_nowcast_weighs_recent_hours_more(spark):
     rows = [("a", 1.0, 1.0, h, v) for h, v in ((0, 10.0), (0.5, 30.0), (1, 40.0), (5, 8.0), (6, 0.0), (40, 0.0), (41, 0.0))]
     got = {(r.hour_start - START.replace(tzinfo=None)).total_seconds() / 3600: (r.nowcast, r.n_hours) for r in monitoring.pm25_nowcast(readings(spark, rows)).collect()}
