@@ -41,8 +41,9 @@ def missing_lines(source: DataFrame, landed: DataFrame) -> DataFrame:
 def repair_raw_zone(spark: SparkSession, source_root: str, raw_root: str) -> DataFrame:
     """Land what the raw zone lacks of any source day; returns per day the lines of the source and those that were missing.
 
-    Days are first compared by a summary, which needs no exchange of lines.  Only those that differ are compared line by line, and
-    get just their missing lines.  A day that also holds lines which its source folder no longer has is landed anew.
+    Days are first compared by a summary, which needs no exchange of lines.  Those without any landed line are landed whole.  Only
+    the others that differ are compared line by line, and get just their missing lines.  A day that also holds lines which its
+    source folder no longer has is landed anew.
     Complete days are left untouched, so a second run changes nothing.
     """
     finish_replacing(spark, raw_root.rstrip("/"))
@@ -53,8 +54,11 @@ def repair_raw_zone(spark: SparkSession, source_root: str, raw_root: str) -> Dat
     sums = [F.col(f"source_{seed}").eqNullSafe(F.col(f"landed_{seed}")) for seed in (1, 2)]
     # One small row for each day.
     counts = {r.fetch_date: r for r in compared.withColumn("same", sums[0] & sums[1]).collect()}
-    open_days = [d for d in days if d in counts and not counts[d].same]
-    missing = dict.fromkeys(counts, 0)
+    absent = [d for d in days if d in counts and not counts[d].landed]
+    open_days = [d for d in days if d in counts and counts[d].landed and not counts[d].same]
+    missing = dict.fromkeys(counts, 0) | {d: counts[d].source for d in absent}
+    if absent:
+        ingest.write_raw(read_day_lines(spark, source_root, absent), raw_root)
     if open_days:
         work_dir(spark)
         some = F.col("fetch_date").isin(open_days)
