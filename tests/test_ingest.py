@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from aerolake.plans import ingest
+from aerolake.sources.files import direct_child_day
 from aerolake.streaming.jobs import ingest_new
 
 
@@ -101,3 +102,20 @@ def test_incremental_ingest_lands_each_file_once(spark, tree):
     assert sorted(set(after) - set(first)) == [("2020-01-18", '{"late":true}')]
     assert len(after) == len(first) + 1
     assert ("2020-01-19", '{"d":19,"f":"retry"}') not in after
+
+
+def test_folder_day_of_a_path(spark):
+    want = {
+        "file:///lake/in/2020-01-20/a.gz": "2020-01-20",
+        "store://bucket/lake/in/2020-01-20/a.gz": "2020-01-20",
+        "/lake/in//2020-01-20/a b.gz": "2020-01-20",
+        "/lake/in/2020-01-20/retry/a.gz": None,
+        "/lake/in/2020-02-30/a.gz": None,
+        "/lake/in/2020-01-20/": None,
+        "/other/lake/in/2020-01-20/a.gz": None,
+        "/lake/min/2020-01-20/a.gz": None,
+    }
+    paths = spark.createDataFrame([(p,) for p in want], "path string")
+    for root in ("/lake/in", "store://bucket/lake/in/"):
+        got = paths.select("path", direct_child_day(paths.path, root).cast("string").alias("day")).collect()
+        assert {r.path: r.day for r in got} == want
